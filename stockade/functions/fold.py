@@ -1,0 +1,53 @@
+"""Sequential folds per key, one Python pass per partition.
+
+``applyInPandas`` calls Python once per group, which dominates when there
+are many small groups.  Here rows are hash-partitioned by the key and sorted
+by (key, order) inside each partition; ``mapInPandas`` then walks every
+partition once, resetting the state whenever the key changes.  Arrow batches
+may cut a key's run anywhere, so the state is carried across batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_UNSET = object()
+
+
+def keyed_fold(df: DataFrame, key: str, order: list[str], schema: StructType | str,
+               init: Callable[[], dict], step: Callable[[dict, tuple], tuple | None]) -> DataFrame:
+    """Apply ``step(state, row)`` to the rows of each key in ``order``; keep its non-None results.
+
+    ``row`` is a namedtuple of ``df``'s columns; ``state`` is a fresh
+    ``init()`` for every key.  Rows with a NULL key must be removed first.
+    """
+    arranged = df.repartition(key).sortWithinPartitions(key, *order)
+    names = (schema if isinstance(schema, StructType) else
+             StructType.fromDDL(schema)).fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = _UNSET, None
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                k = getattr(row, key)
+                if current is _UNSET or k != current:
+                    current, state = k, init()
+                res = step(state, row)
+                if res is not None:
+                    out.append(res)
+            yield pd.DataFrame(out, columns=names)
+
+    return arranged.mapInPandas(run, schema)
+
+
+def is_null(value) -> bool:
+    return value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NA
+
+
+__all__ = ["keyed_fold", "is_null", "F"]

@@ -14,7 +14,7 @@ not a running sum, but most of it can be settled with running sums:
 3. Rounds repeat on the shrinking undecided set.  Running sums use the keyed
    scan that splits a hot material over many tasks.  Once every material has
    at most ``fold_limit`` undecided requests, an exact sequential fold per
-   material (``applyInPandas``) finishes them; that group size is checked.
+   material (one sorted pass per partition) finishes them; that group size is checked.
 
 Finally one more keyed running sum of accepted quantities gives every
 request's stock after it, which also decides whether a request failing the
@@ -26,12 +26,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
 from stockade.functions import add_position, first_reason
+from stockade.functions.fold import keyed_fold
 from stockade.functions.scan import running_sum_by_key
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
@@ -51,19 +51,14 @@ def material_by_code(materials: DataFrame) -> DataFrame:
                         F.col("m.security_level_id").alias("material_level"))
 
 
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq")
-    stock = int(pdf["stock"].iloc[0])
-    keep = []
-    for q in pdf["quantity"].tolist():
-        if q <= stock:
-            stock -= q
-            keep.append(True)
-        else:
-            keep.append(False)
-    out = pdf[["material_id", "seq"]].copy()
-    out["ok"] = keep
-    return out[out["ok"]][["material_id", "seq"]]
+def _fold_step(state: dict, row) -> tuple | None:
+    """Accept a request when it fits in the stock left for its material."""
+    if "stock" not in state:
+        state["stock"] = int(row.stock)
+    if row.quantity <= state["stock"]:
+        state["stock"] -= int(row.quantity)
+        return (int(row.material_id), int(row.seq))
+    return None
 
 
 def settle_allocation(eligible: DataFrame, start: DataFrame, fold_limit: int = FOLD_LIMIT,
@@ -84,7 +79,7 @@ def settle_allocation(eligible: DataFrame, start: DataFrame, fold_limit: int = F
         if sizes["largest"] <= fold_limit:
             # Every remaining group is small: finish with the exact sequential rule.
             rest = undecided.join(stock, "material_id")
-            done = rest.groupBy("material_id").applyInPandas(_fold_group, "material_id long, seq long")
+            done = keyed_fold(rest, "material_id", ["seq"], "material_id long, seq long", dict, _fold_step)
             accepted.append(done.checkpoint())
             undecided = None
             break

@@ -3,9 +3,9 @@
 Whether a change is valid depends on earlier accepted changes of the same
 code (CREATE needs the code absent, UPDATE and DELETE need it present, and
 DELETE removes the lowest id holding it unless an order refers to that row).
-Changes are therefore folded per code, in seq order, with a cogrouped
-``applyInPandas``: each task receives one code's changes and its initial
-holders.  Checks that need no state (level, action, missing fields) are
+Changes are therefore folded per code, in seq order: rows are partitioned
+by code and sorted, and one Python pass per partition walks each code's
+initial holders and then its changes.  Checks that need no state (level, action, missing fields) are
 computed by Spark before the fold, and rows without a code never reach it.
 
 New rows take material_id = largest existing id + rank among accepted
@@ -19,12 +19,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
 from stockade.functions import add_position, first_reason
+from stockade.functions.fold import is_null, keyed_fold
 from stockade.functions.scan import previous_value_by_key
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
@@ -38,48 +38,48 @@ FOLD_SCHEMA = "seq long, accepted boolean, reason string, target_id long, target
 MAX_PASSES = 8
 
 
-def _fold_code(changes: pd.DataFrame, holders: pd.DataFrame) -> pd.DataFrame:
-    queue = [(int(i), None, bool(r)) for i, r in
-             sorted(zip(holders["material_id"], holders["referenced"]), key=lambda x: x[0])]
-    out = []
-    for row in changes.sort_values("seq").itertuples(index=False):
-        reason, tid, tcreate = row.static_reason, None, None
-        if reason is None or pd.isna(reason):
-            reason = None
-            if row.action == "CREATE":
-                if row.missing:
-                    reason = "MISSING_FIELD"
-                elif queue:
-                    reason = "CODE_EXISTS"
-                else:
-                    queue = [(None, int(row.seq), bool(row.ref_create))]
-                    tcreate = int(row.seq)
-            elif not queue:
-                reason = "CODE_NOT_FOUND"
-            elif row.action == "UPDATE":
-                if row.missing:
-                    reason = "MISSING_FIELD"
-                else:
-                    tid, tcreate = queue[0][0], queue[0][1]
+def _step(state: dict, row) -> tuple | None:
+    """One row of a code's run: holders (kind 0, by id) come before its changes (kind 1, by seq)."""
+    queue = state.setdefault("queue", [])
+    if row.kind == 0:
+        queue.append((int(row.seq), None, bool(row.referenced)))
+        return None
+    reason, tid, tcreate = (None if is_null(row.static_reason) else row.static_reason), None, None
+    if reason is None:
+        if row.action == "CREATE":
+            if row.missing:
+                reason = "MISSING_FIELD"
+            elif queue:
+                reason = "CODE_EXISTS"
             else:
-                if queue[0][2]:
-                    reason = "REFERENCED"
-                else:
-                    tid, tcreate = queue[0][0], queue[0][1]
-                    queue = queue[1:]
-        out.append((int(row.seq), reason is None, reason, tid, tcreate))
-    return pd.DataFrame(out, columns=["seq", "accepted", "reason", "target_id", "target_create"])
+                state["queue"] = [(None, int(row.seq), bool(row.ref_create))]
+                tcreate = int(row.seq)
+        elif not queue:
+            reason = "CODE_NOT_FOUND"
+        elif row.action == "UPDATE":
+            if row.missing:
+                reason = "MISSING_FIELD"
+            else:
+                tid, tcreate = queue[0][0], queue[0][1]
+        elif queue[0][2]:
+            reason = "REFERENCED"
+        else:
+            tid, tcreate = queue[0][0], queue[0][1]
+            state["queue"] = queue[1:]
+    return (int(row.seq), reason is None, reason, tid, tcreate)
 
 
 def _decide(spark, changes: DataFrame, holders: DataFrame, base_id: int, referenced_ids: DataFrame,
             ref_creates: DataFrame) -> DataFrame:
     flagged = changes.join(ref_creates.withColumn("ref_create", F.lit(True)), "seq", "left").withColumn(
         "ref_create", F.coalesce("ref_create", F.lit(False)))
-    with_code = flagged.where(F.col("material_code").isNotNull())
-    folded = (with_code.select("material_code", "seq", "action", "static_reason", "missing", "ref_create")
-              .groupBy("material_code")
-              .cogroup(holders.groupBy("material_code"))
-              .applyInPandas(_fold_code, FOLD_SCHEMA))
+    with_code = flagged.where(F.col("material_code").isNotNull()).select(
+        "material_code", F.lit(1).alias("kind"), "seq", "action", "static_reason", "missing", "ref_create",
+        F.lit(False).alias("referenced"))
+    held = holders.select("material_code", F.lit(0).alias("kind"), F.col("material_id").alias("seq"),
+                          F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("static_reason"),
+                          F.lit(False).alias("missing"), F.lit(False).alias("ref_create"), "referenced")
+    folded = keyed_fold(with_code.unionByName(held), "material_code", ["kind", "seq"], FOLD_SCHEMA, dict, _step)
     no_code = flagged.where(F.col("material_code").isNull()).select(
         "seq", F.coalesce(F.col("static_reason"), F.when(F.col("action") == "CREATE", F.lit("MISSING_FIELD"))
                           .otherwise(F.lit("CODE_NOT_FOUND"))).alias("reason"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
 from stockade.functions import first_reason
+from stockade.functions.fold import is_null, keyed_fold
 from stockade.operators.allocation import allocate
 from stockade.operators.material_feed import ACTIONS
 from stockade.operators.routes import route_efficiency
@@ -36,46 +36,45 @@ def run_allocate_then_route_report(spark: SparkSession, root: str, as_of: dateti
 SHARED_SCHEMA = "source string, seq long, accepted boolean, reason string, stock_after int"
 
 
-def _shared_fold(events: pd.DataFrame, holders: pd.DataFrame) -> pd.DataFrame:
-    present = len(holders) > 0
-    stock = None
-    if present:
-        first = holders.sort_values("material_id").iloc[0]
-        stock = None if pd.isna(first["current_stock"]) else int(first["current_stock"])
-    out = []
-    for e in events.sort_values(["requested_at", "order_key", "seq"]).itertuples(index=False):
-        reason = None if (e.static_reason is None or pd.isna(e.static_reason)) else e.static_reason
-        if e.source == "change":
-            if reason is None:
-                if e.action == "CREATE":
-                    reason = "MISSING_FIELD" if e.missing else ("CODE_EXISTS" if present else None)
-                    if reason is None:
-                        present, stock = True, (None if pd.isna(e.value) else int(e.value))
-                elif not present:
-                    reason = "CODE_NOT_FOUND"
-                elif e.action == "UPDATE":
-                    reason = "MISSING_FIELD" if e.missing else None
-                    if reason is None:
-                        stock = None if pd.isna(e.value) else int(e.value)
-                else:
-                    present, stock = False, None
+def _shared_step(state: dict, e) -> tuple | None:
+    """Holders (kind 0, lowest id first) set the starting stock; then changes and requests in time order."""
+    if e.kind == 0:
+        if "present" not in state:
+            state["present"] = True
+            state["stock"] = None if is_null(e.value) else int(e.value)
+        return None
+    present, stock = state.get("present", False), state.get("stock")
+    reason = None if is_null(e.static_reason) else e.static_reason
+    if e.source == "change":
+        if reason is None:
+            if e.action == "CREATE":
+                reason = "MISSING_FIELD" if e.missing else ("CODE_EXISTS" if present else None)
+                if reason is None:
+                    present, stock = True, (None if is_null(e.value) else int(e.value))
+            elif not present:
+                reason = "CODE_NOT_FOUND"
+            elif e.action == "UPDATE":
+                reason = "MISSING_FIELD" if e.missing else None
+                if reason is None:
+                    stock = None if is_null(e.value) else int(e.value)
+            else:
+                present, stock = False, None
+    elif reason is None:
+        q = e.value
+        if not present:
+            reason = "UNKNOWN_MATERIAL"
+        elif is_null(q) or q <= 0:
+            reason = "BAD_QUANTITY"
+        elif stock is None:
+            reason = "NO_STOCK_VALUE"
+        elif stock < q:
+            reason = "INSUFFICIENT_STOCK"
+        elif not is_null(e.late_reason):
+            reason = e.late_reason
         else:
-            if reason is None:
-                q = e.value
-                if not present:
-                    reason = "UNKNOWN_MATERIAL"
-                elif pd.isna(q) or q <= 0:
-                    reason = "BAD_QUANTITY"
-                elif stock is None:
-                    reason = "NO_STOCK_VALUE"
-                elif stock < q:
-                    reason = "INSUFFICIENT_STOCK"
-                elif e.late_reason is not None and not pd.isna(e.late_reason):
-                    reason = e.late_reason
-                else:
-                    stock -= int(q)
-        out.append((e.source, int(e.seq), reason is None, reason, stock if present else None))
-    return pd.DataFrame(out, columns=["source", "seq", "accepted", "reason", "stock_after"])
+            stock -= int(q)
+    state["present"], state["stock"] = present, stock
+    return (e.source, int(e.seq), reason is None, reason, stock if present else None)
 
 
 def material_feed_then_allocation(tables: Tables) -> DataFrame:
@@ -86,7 +85,7 @@ def material_feed_then_allocation(tables: Tables) -> DataFrame:
     UPDATE sets the stock to its new value, a DELETE removes the code, and a
     request is decided by the allocation rules against the stock at that
     moment.  The checks needing no state are computed by Spark first; the
-    fold runs per code with a cogrouped ``applyInPandas``.
+    fold walks each code's rows in one sorted pass per partition.
     """
     levels = tables.security_levels.select(F.col("level_id").alias("security_level_id"), F.lit(True).alias("_lvl"))
     changes = tables.material_changes.join(F.broadcast(levels), "security_level_id", "left").select(
@@ -106,10 +105,16 @@ def material_feed_then_allocation(tables: Tables) -> DataFrame:
         F.lit(None).cast("string").alias("action"), F.col("quantity").cast("long").alias("value"),
         F.lit(None).cast("string").alias("static_reason"), F.lit(False).alias("missing"), late.alias("late_reason"))
     events = changes.unionByName(requests)
-    holders = tables.logistics_materials.select("material_code", "material_id", "current_stock")
-    keyed = events.where(F.col("material_code").isNotNull())
-    folded = keyed.groupBy("material_code").cogroup(holders.groupBy("material_code")).applyInPandas(
-        _shared_fold, SHARED_SCHEMA)
+    held = tables.logistics_materials.select(
+        F.lit("holder").alias("source"), F.col("material_id").alias("seq"),
+        F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(0).alias("order_key"), "material_code",
+        F.lit(None).cast("string").alias("action"), F.col("current_stock").cast("long").alias("value"),
+        F.lit(None).cast("string").alias("static_reason"), F.lit(False).alias("missing"),
+        F.lit(None).cast("string").alias("late_reason"))
+    keyed = events.where(F.col("material_code").isNotNull()).withColumn("kind", F.lit(1)).unionByName(
+        held.withColumn("kind", F.lit(0)))
+    folded = keyed_fold(keyed, "material_code", ["kind", "requested_at", "order_key", "seq"], SHARED_SCHEMA,
+                        dict, _shared_step)
     orphan = events.where(F.col("material_code").isNull()).select(
         "source", "seq", F.lit(False).alias("accepted"),
         F.coalesce("static_reason", F.when(F.col("source") == "request", F.lit("UNKNOWN_MATERIAL"))
