@@ -60,17 +60,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a folder.
+    """The folder for checkpoints and intermediate tables, which all executors must share.
 
-    The cluster's ``spark.checkpoint.dir`` always wins; only when it is unset
-    (a local session, as in tests) is a fresh temporary folder used.
+    The session's ``spark.checkpoint.dir`` always wins.  A local session that
+    has none gets a fresh temporary folder; on a cluster that would be a folder
+    no other machine can see, so there it is an error.
     """
     current = checkpoint_dir(spark)
-    if current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if not jdir.isDefined():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="stockade-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="stockade-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
