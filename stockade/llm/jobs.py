@@ -23,9 +23,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of short rows for broadcast when it has few enough of them; otherwise joins shuffle."""
-    return F.broadcast(df) if df.count() <= rows else df
+def if_small(df: DataFrame, values: Column | None = None, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table for broadcast when it holds few enough short values; otherwise joins shuffle.
+
+    `values` is the number of values in a row, where rows hold arrays.
+    """
+    held = df.agg(F.sum(F.lit(1) if values is None else values + 1)).first()[0] or 0
+    return F.broadcast(df) if held <= most else df
 
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:

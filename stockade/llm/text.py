@@ -76,6 +76,18 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = min(last, n)
 
 
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Running sums from which `range_hash` takes the hash of any byte range."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _power_tables(len(data) + 1)[0][: len(data)], out=total[1:])
+    return total
+
+
+def range_hash(total: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """Hashes of the bytes from `start` to `end`, which depend on those bytes alone."""
+    return mix((total[end] - total[start]) * _power_tables(len(total))[1][: len(total)][start])
+
+
 @dataclass
 class Words:
     """Words in text order: `text` is the index of a word's text, `start` and `end` its byte range in `data`."""
@@ -125,9 +137,6 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold: np.nd
     before[1:], after[:-1] = kind[:-1], kind[1:]
     start = np.flatnonzero(kind & (~before | edge[:-1]))
     end = np.flatnonzero(kind & (~after | edge[1:])) + 1
-    up, down = _power_tables(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:n], out=total[1:])
-    value = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    value = range_hash(prefix_hashes(data), start, end)
     text = np.searchsorted(offsets, start, side="right") - 1
     return Words(data, offsets, text, start, end, value)
