@@ -113,14 +113,8 @@ def overlapping(pairs: DataFrame, texts: DataFrame, size: int, percent: int) ->
     return pairs.select("a", "b").join(first, "a").join(second, "b").mapInArrow(each, "a long, b long")
 
 
-def similar_documents(documents: DataFrame, size: int = WORDS, percent: int = PERCENT, ordering_texts: int = ORDERING_TEXTS) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, class_id.
-
-    Two documents link when their sets of `size`-word n-grams have a Jaccard similarity of at least `percent` / 100;
-    a text of fewer words is one n-gram. `component_id` is the smallest doc_id that links lead to, `class_id` is equal
-    for equal sets. Null, empty and blank texts have no set, no links and a null class_id. Rows that share a doc_id are
-    judged one by one; a null doc_id is never the smallest. An empty table gives no rows.
-    """
+def grouped(documents: DataFrame, size: int, percent: int, ordering_texts: int) -> DataFrame:
+    """(doc_id, text_key, key, n, component) of each document; linked documents have one component."""
     rows = stored(signatures(documents, size, percent, ordering_texts))
     column = Window.partitionBy("gram").orderBy("place", "key")
     whole = column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -150,13 +144,42 @@ def similar_documents(documents: DataFrame, size: int = WORDS, percent: int = PE
     if not more.isEmpty():
         names = components(links.union(more))
 
-    named = rows.select("doc_id", "n", "key").join(names.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    return (rows.select("doc_id", "text_key", "key", "n").join(names.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")))
+
+
+def similar_documents(documents: DataFrame, size: int = WORDS, percent: int = PERCENT, ordering_texts: int = ORDERING_TEXTS) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, class_id.
+
+    Two documents link when their sets of `size`-word n-grams have a Jaccard similarity of at least `percent` / 100;
+    a text of fewer words is one n-gram. `component_id` is the smallest doc_id that links lead to, `class_id` is equal
+    for equal sets. Null, empty and blank texts have no set, no links and a null class_id. Rows that share a doc_id are
+    judged one by one; a null doc_id is never the smallest. An empty table gives no rows.
+    """
+    named = grouped(documents, size, percent, ordering_texts)
     smallest = named.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return (named.join(smallest, "component", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
                     F.when(F.col("n") > 0, F.col("key")).alias("class_id")))
 
 
+def one_of_each(documents: DataFrame, size: int = 5, percent: int = 80, ordering_texts: int = ORDERING_TEXTS) -> DataFrame:
+    """The documents with one of each group of near-duplicates: the one with the smallest doc_id.
+
+    Links are those of `similar_documents`. Documents without words are in no group and stay. Of rows that are equal in
+    doc_id and text, one stays.
+    """
+    named = stored(grouped(documents, size, percent, ordering_texts).select("doc_id", "text_key", "n", "component"))
+    first = named.filter("n > 0").groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first"))
+    chosen = stored(first.select(F.col("first.doc_id").alias("__id"), F.col("first.text_key").alias("__key")))
+    again = stored(named.filter("n > 0").groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).agg(F.count("*").alias("rows")).filter("rows > 1").drop("rows"))
+    same = lambda keys: documents["doc_id"].eqNullSafe(keys["__id"]) & (F.xxhash64(documents["text"]) == keys["__key"])
+    kept = documents.join(if_small(chosen), same(chosen), "left_semi")
+    if not again.isEmpty():
+        kept = kept.join(again, same(again), "left_anti").union(kept.join(again, same(again), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.union(documents.filter(~F.coalesce(F.col("text").rlike("[^ \\t-\\r]"), F.lit(False))))
+
+
 def run_overlap_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word n-grams, similarity of 0.85 or more."""
     return similar_documents(read(spark, tables_dir, "documents")).drop("class_id")

@@ -178,9 +178,13 @@ def pack(cuts: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAND_
     return packed.unionByName(full)
 
 
+def read_vocabulary(folder: str) -> str:
+    """The tokenizer file of a folder on the driver; its content goes to the executors."""
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def run_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
-        vocabulary = file.read()
+    vocabulary = read_vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     return pack(pieces(read(spark, tables_dir, "documents"), vocabulary))

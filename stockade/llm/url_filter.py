@@ -123,5 +123,6 @@ def judge_urls(pages: DataFrame, block: DataFrame, allow: DataFrame, default: st
 
 def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL judged by the built-in rules."""
-    block, allow = (spark.createDataFrame(rules, "host string, path string") for rules in (BLOCK_RULES, ALLOW_RULES))
+    block, allow = (spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(h).alias("host"), F.lit(p).alias("path")) for h, p in rules))))
+                    for rules in (BLOCK_RULES, ALLOW_RULES))
     return judge_urls(read(spark, tables_dir, "pages"), block, allow)
