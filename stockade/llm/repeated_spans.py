@@ -26,8 +26,9 @@ from stockade.llm.text import blocks, prefix_hashes, range_hash, utf8_buffer
 
 LENGTH = 200
 SAMPLE_TEXTS = 2_000
-#: Most different runs with one leading token that one task compares; more are compared by a join.
+#: Most different runs with one leading token that one task compares; more are compared by joins with lists of strings.
 TOGETHER = 32
+SLICE = 4096
 #: Buckets for each shuffle partition, so that partitions get even shares.
 FINER = 16
 REPEATED, NEAR, WIDE = 0, 1, 2
@@ -163,6 +164,18 @@ def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(table["key"].to_numpy()[row[first]]), pa.array((place[row[first]] // 1024 + inside[first]) * 1024 + count)], ["key", "place"])
 
 
+def listed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The starts of each run whose string is in the list `shared`, as places."""
+    for batch in batches:
+        keys, places = [], []
+        for key, place, strings, shared in zip(batch["key"].to_pylist(), batch["place"].to_pylist(), batch["strings"], batch["shared"], strict=True):
+            at = np.flatnonzero(np.isin(strings.values.to_numpy(), shared.values.to_numpy()))
+            for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else ():
+                keys.append(key)
+                places.append((place // 1024 + int(part[0])) * 1024 + len(part))
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(places, pa.int64())], ["key", "place"])
+
+
 def repeated_parts(documents: DataFrame, length: int, sample_texts: int) -> DataFrame:
     """(key, parts): for the hash of a text, its maximal repeated parts as alternating starts and ends in bytes."""
     spark = documents.sparkSession
@@ -172,11 +185,13 @@ def repeated_parts(documents: DataFrame, length: int, sample_texts: int) -> Data
                    .mapInArrow(compare_neighbours, "key long, place long, token long, kind int"))
     found = stored(sorted_runs)
     listed = stored(found.filter(F.col("kind") != REPEATED).groupBy("key").agg(F.collect_set(F.struct("place", "token", "kind")).alias("listed")))
-    strings = stored(run_strings(texts.join(if_small(listed, 3 * F.size("listed")), "key").dropDuplicates(["key"]), length))
+    strings = stored(run_strings(texts.join(listed, "key").dropDuplicates(["key"]), length))
     near = strings.filter(F.col("kind") == NEAR).repartition(partitions, "token").mapInArrow(shared_strings, "key long, place long")
-    single = strings.filter(F.col("kind") == WIDE).select("key", F.posexplode("strings").alias("at", "string"), F.shiftright("place", 10).alias("start"))
-    twice = single.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    wide = single.join(twice, "string", "left_semi").select("key", ((F.col("start") + F.col("at")) * 1024 + 1).alias("place"))
+    across = strings.filter(F.col("kind") == WIDE)
+    twice = stored(across.select("token", F.explode("strings").alias("string")).groupBy("token", "string").agg(F.count("*").alias("n")).filter("n > 1"))
+    slices = twice.groupBy("token").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
+    lists = twice.join(slices, "token").groupBy("token", F.pmod("string", "slices").alias("slice")).agg(F.collect_list("string").alias("shared"))
+    wide = across.join(lists, "token").mapInArrow(listed_strings, "key long, place long")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
