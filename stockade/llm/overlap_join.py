@@ -98,8 +98,12 @@ def may_link(one: str, other: str, percent: int) -> Column:
     return 100 * most >= percent * (size(one) + size(other) - most)
 
 
-def overlapping(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of keys whose texts' n-gram sets overlap enough."""
+def overlapping(pairs: DataFrame, documents: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) of keys whose texts' n-gram sets overlap enough; one text stands for each key."""
+    needed = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
+    chosen = stored(rows.select("key", "text_key").join(needed, "key", "left_semi").groupBy("key").agg(F.min("text_key").alias("text_key")))
+    texts = stored(documents.select("text", F.xxhash64("text").alias("text_key")).join(if_small(chosen), "text_key").dropDuplicates(["key"]).select("key", "text"))
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -127,10 +131,7 @@ def grouped(documents: DataFrame, size: int, percent: int, ordering_texts: int)
     near = (shared.select("key", "place", F.explode("near").alias("other")).select("key", "place", F.col("other.key").alias("other"), F.col("other.place").alias("spot"))
             .filter((F.col("key") != F.col("other")) & may_link("place", "spot", percent)))
     tried = stored(near.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
-    involved = shared.select("key").distinct()
-    chosen = stored(rows.join(involved, "key", "left_semi").groupBy("key").agg(F.min("text_key").alias("text_key")))
-    texts = stored(documents.select("text", F.xxhash64("text").alias("text_key")).join(if_small(chosen), "text_key").dropDuplicates(["key"]).select("key", "text"))
-    links = stored(overlapping(tried, texts, size, percent))
+    links = stored(overlapping(tried, documents, rows, size, percent))
     names = components(links)
 
     placed = stored(shared.select("gram", "key", "place").distinct().join(names.withColumnRenamed("node", "key"), "key", "left")
@@ -138,9 +139,9 @@ def grouped(documents: DataFrame, size: int, percent: int, ordering_texts: int)
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("gram")
     left = placed.join(apart, "gram")
     right = left.select("gram", F.col("key").alias("other"), F.col("place").alias("spot"), F.col("component").alias("beyond"))
-    rest = (left.join(right, (left["gram"] == right["gram"]) & (F.col("component") < F.col("beyond")) & may_link("place", "spot", percent))
+    rest = stored(left.join(right, (left["gram"] == right["gram"]) & (F.col("component") < F.col("beyond")) & may_link("place", "spot", percent))
             .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    more = stored(overlapping(rest, texts, size, percent))
+    more = stored(overlapping(rest, documents, rows, size, percent))
     if not more.isEmpty():
         names = components(links.union(more))
 
