@@ -41,7 +41,7 @@ def keyed_fold(df: DataFrame, key: str, order: list[str], schema: StructType | s
                 res = step(state, row)
                 if res is not None:
                     out.append(res)
-            yield pd.DataFrame(out, columns=names)
+            yield pd.DataFrame(out, columns=names, dtype=object)  # wide ids beside NULLs stay integers
 
     return arranged.mapInPandas(run, schema)
 

@@ -121,7 +121,9 @@ def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outc
     """Expand BATCH_REQUEST arrays into accounts; constraint failures go to the error log."""
     batches = audit.where(F.col("action_type") == "BATCH_REQUEST").select("audit_id", "new_values") \
         .dropDuplicates(["audit_id"])
-    valid = F.json_array_length("new_values").isNotNull()
+    # Inside brackets of its own, a whole array is one element; text after it breaks the outer array.
+    whole = F.json_array_length(F.concat(F.lit("["), "new_values", F.lit("]"))) == 1
+    valid = F.json_array_length("new_values").isNotNull() & F.coalesce(whole, F.lit(False))
     bad = batches.where(~valid).select(
         "audit_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("string").alias("status"), F.lit(False).alias("accepted"),
@@ -207,7 +209,7 @@ SELECT id, r IS NULL AS accepted, r AS reason, clearance FROM (
 """
 
 
-def ingest_staff(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF, max_rounds: int = 1000) -> Outcome:
+def ingest_staff(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcome:
     """Load staff whose username and email must each be unique.
 
     A request is accepted when no earlier *accepted* request holds its
@@ -226,9 +228,7 @@ def ingest_staff(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF, max_round
     missing = is_empty(F.col("username")) | is_empty(F.col("email")) | is_empty(F.col("full_name"))
     undecided = req.where(~missing).select("id", "username", "email").checkpoint()
     accepted = None
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         by_user = undecided.groupBy("username").agg(F.min("id").alias("_u"))
         by_mail = undecided.groupBy("email").agg(F.min("id").alias("_e"))
         marked = (undecided.join(by_user, "username").join(by_mail, "email")
@@ -239,8 +239,6 @@ def ingest_staff(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF, max_round
         undecided = (marked.where(~F.col("_win")).select("id", "username", "email")
                      .join(won_user, "username", "left_anti").join(won_mail, "email", "left_anti").checkpoint())
         accepted = winners if accepted is None else accepted.unionByName(winners).checkpoint()
-    else:
-        raise RuntimeError("staff load did not settle; raise max_rounds")
     if accepted is None:
         accepted = undecided.limit(0)
     holders_u = accepted.select("username", F.col("id").alias("_hu"))

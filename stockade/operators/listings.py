@@ -179,7 +179,7 @@ def search_users(users: DataFrame, name: str | None = None, status: str | None =
     wildcards) and whose status equals ``status``; one page by id."""
     live = users.where(F.col("deleted_at").isNull())
     if name is not None:
-        live = live.where(F.col("name").ilike(F.lit(f"%{name}%")))
+        live = live.where(F.col("name").ilike("%" + name.replace("\\", "\\\\") + "%"))
     if status is not None:
         live = live.where(F.col("status") == F.lit(status))
     rows = live.select("id", "name", "status", "last_login_at", "created_at")

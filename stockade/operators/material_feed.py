@@ -35,7 +35,6 @@ ACTIONS = ["CREATE", "UPDATE", "DELETE"]
 FIELDS = ["material_name", "category", "unit", "current_stock", "min_stock_level", "max_stock_level",
           "security_level_id", "location_code", "supplier_info"]
 FOLD_SCHEMA = "seq long, accepted boolean, reason string, target_id long, target_create long"
-MAX_PASSES = 8
 
 
 def _step(state: dict, row) -> tuple | None:
@@ -113,16 +112,14 @@ def apply_material_changes(tables: Tables, as_of: datetime = DEFAULT_AS_OF,
         "material_code", "material_id", F.coalesce("referenced", F.lit(False)).alias("referenced"))
     base_id = int(materials.agg(F.coalesce(F.max("material_id"), F.lit(0))).first()[0])
     ref_creates = spark.createDataFrame([], "seq long")
-    previous = set()
-    for _ in range(MAX_PASSES):
+    # Every pass settles at least the first created row whose references were not known, so this ends.
+    while True:
         decided, ranked = _decide(spark, prepared, holders, base_id, referenced_ids, ref_creates)
         hit = ranked.join(referenced_ids.withColumnRenamed("material_id", "new_id"), "new_id", "left_semi")
-        # Bounded by the orders that point past the largest existing id.
-        now = {r.seq for r in hit.select("seq").collect()}
-        if now == previous:
+        now = hit.select("seq").checkpoint()
+        if now.exceptAll(ref_creates).union(ref_creates.exceptAll(now)).isEmpty():
             break
-        previous = now
-        ref_creates = spark.createDataFrame([(s,) for s in sorted(now)], "seq long")
+        ref_creates = now
     ids = ranked.select(F.col("seq").alias("target_create"), F.col("new_id").alias("_cid"))
     resolved = decided.join(ids, "target_create", "left").withColumn(
         "material_id", F.when(F.col("accepted"), F.coalesce("target_id", "_cid")))

@@ -20,7 +20,7 @@ def date_range(as_of: datetime, start: date | None, end: date | None) -> tuple[d
     pushable into the Parquet scan.
     """
     end = end or as_of.date()
-    start = start or (end - timedelta(days=30))
+    start = start or (as_of.date() - timedelta(days=30))
     return datetime.combine(start, time()), datetime.combine(end + timedelta(days=1), time())
 
 
