@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockade.outcome import Outcome
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 BURST_WINDOW = "10 minutes"
 BURST_MIN_DENIALS = 5
@@ -39,9 +40,10 @@ def check_access(requests: DataFrame, users: DataFrame) -> Outcome:
     return Outcome(result=result, appended={"access_log": log})
 
 
-def run_check_access(spark: SparkSession, root: str) -> DataFrame:
+def run_check_access(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return check_access(t.access_requests, t.m_user).result
+    return committed(check_access(t.access_requests, t.m_user), spark, root, "check_access", target, run_id)
 
 
 CHECK_ACCESS_SQL = """

@@ -21,6 +21,7 @@ from stockade.operators.audit import BATCH_USER_NAME, audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.session import ensure_checkpoint_dir
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 # Account statuses the account table accepts.
 USER_STATUSES = ["active", "inactive", "suspended"]
@@ -82,8 +83,9 @@ def ingest_users(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcom
     return Outcome(result=result, appended={"m_user": accounts}, rejects=rejects)
 
 
-def run_ingest_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return ingest_users(Tables(spark, root).m_user, as_of).result
+def run_ingest_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(ingest_users(Tables(spark, root).m_user, as_of), spark, root, "ingest_users", target, run_id)
 
 
 INGEST_USERS_SQL = """
@@ -113,8 +115,9 @@ def ingest_users_audited(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     return Outcome(result=result, appended={"m_user": accounts, "security_audit_logs": audit})
 
 
-def run_ingest_users_audited(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return ingest_users_audited(Tables(spark, root).m_user, as_of).result
+def run_ingest_users_audited(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(ingest_users_audited(Tables(spark, root).m_user, as_of), spark, root, "ingest_users_audited", target, run_id)
 
 
 def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcome:
@@ -153,8 +156,9 @@ def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outc
                                             "t_error": errors, "batch_counts": per_batch})
 
 
-def run_ingest_users_json(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return ingest_users_json(Tables(spark, root).security_audit_logs, as_of).result
+def run_ingest_users_json(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(ingest_users_json(Tables(spark, root).security_audit_logs, as_of), spark, root, "ingest_users_json", target, run_id)
 
 
 INGEST_USERS_JSON_SQL = """
@@ -195,9 +199,10 @@ def ingest_cleared_users(users: DataFrame, levels: DataFrame, as_of: datetime =
     return Outcome(result=result, appended={"m_user": accounts, "security_audit_logs": audit})
 
 
-def run_ingest_cleared_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_ingest_cleared_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return ingest_cleared_users(t.m_user, t.security_levels, as_of).result
+    return committed(ingest_cleared_users(t.m_user, t.security_levels, as_of), spark, root, "ingest_cleared_users", target, run_id)
 
 
 INGEST_CLEARED_USERS_SQL = """
@@ -263,8 +268,9 @@ def ingest_staff(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcom
     return Outcome(result=result, appended={"users": staff, "security_audit_logs": audit}, rejects=rejects)
 
 
-def run_ingest_staff(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return ingest_staff(Tables(spark, root).m_user, as_of).result
+def run_ingest_staff(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(ingest_staff(Tables(spark, root).m_user, as_of), spark, root, "ingest_staff", target, run_id)
 
 
 # ---------------------------------------------------------------- account changes
@@ -306,9 +312,10 @@ def change_user_status(audit: DataFrame, users: DataFrame, as_of: datetime = DEF
     return Outcome(result=result, replaced={"m_user": next_users}, appended={"security_audit_logs": audit_out})
 
 
-def run_change_user_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_change_user_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return change_user_status(t.security_audit_logs, t.m_user, as_of).result
+    return committed(change_user_status(t.security_audit_logs, t.m_user, as_of), spark, root, "change_user_status", target, run_id)
 
 
 CHANGE_USER_STATUS_SQL = """
@@ -340,8 +347,9 @@ def bulk_change_status(users: DataFrame, old_status: str = "inactive", new_statu
 
 
 def run_bulk_change_status(spark: SparkSession, root: str, old_status: str = "inactive",
-                           new_status: str = "suspended") -> DataFrame:
-    return bulk_change_status(Tables(spark, root).m_user, old_status, new_status).result
+                           new_status: str = "suspended", target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(bulk_change_status(Tables(spark, root).m_user, old_status, new_status), spark, root, "bulk_change_status", target, run_id)
 
 
 BULK_CHANGE_STATUS_SQL = """
@@ -372,9 +380,10 @@ def soft_delete_users(audit: DataFrame, users: DataFrame, as_of: datetime = DEFA
     return Outcome(result=result, replaced={"m_user": next_users}, appended={"security_audit_logs": audit_out})
 
 
-def run_soft_delete_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_soft_delete_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return soft_delete_users(t.security_audit_logs, t.m_user, as_of).result
+    return committed(soft_delete_users(t.security_audit_logs, t.m_user, as_of), spark, root, "soft_delete_users", target, run_id)
 
 
 SOFT_DELETE_USERS_SQL = """
@@ -392,8 +401,9 @@ def cap_clearance(users: DataFrame, cap: int = 1) -> Outcome:
     return Outcome(result=result, replaced={"m_user": users.withColumn("security_level", new_level.cast("int"))})
 
 
-def run_cap_clearance(spark: SparkSession, root: str, cap: int = 1) -> DataFrame:
-    return cap_clearance(Tables(spark, root).m_user, cap).result
+def run_cap_clearance(spark: SparkSession, root: str, cap: int = 1, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(cap_clearance(Tables(spark, root).m_user, cap), spark, root, "cap_clearance", target, run_id)
 
 
 CAP_CLEARANCE_SQL = """
@@ -413,8 +423,9 @@ def touch_inactive_users(users: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> O
     return Outcome(result=result, replaced={"m_user": next_users})
 
 
-def run_touch_inactive_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return touch_inactive_users(Tables(spark, root).m_user, as_of).result
+def run_touch_inactive_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(touch_inactive_users(Tables(spark, root).m_user, as_of), spark, root, "touch_inactive_users", target, run_id)
 
 
 TOUCH_INACTIVE_USERS_SQL = """
@@ -450,9 +461,10 @@ def replay_account_changes(audit: DataFrame, users: DataFrame) -> Outcome:
     return Outcome(result=result, replaced={"m_user": next_users})
 
 
-def run_replay_account_changes(spark: SparkSession, root: str) -> DataFrame:
+def run_replay_account_changes(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return replay_account_changes(t.security_audit_logs, t.m_user).result
+    return committed(replay_account_changes(t.security_audit_logs, t.m_user), spark, root, "replay_account_changes", target, run_id)
 
 
 REPLAY_ACCOUNT_CHANGES_SQL = """

@@ -37,6 +37,7 @@ from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.session import ensure_checkpoint_dir
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 FOLD_LIMIT = 200_000
 MAX_ROUNDS = 64
@@ -173,5 +174,6 @@ def allocate_stock(tables: Tables, as_of: datetime = DEFAULT_AS_OF, requests: Da
                    appended={"transportation_orders": new_orders, "security_audit_logs": audit}, rejects=rejects)
 
 
-def run_allocate_stock(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return allocate_stock(Tables(spark, root), as_of).result
+def run_allocate_stock(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(allocate_stock(Tables(spark, root), as_of), spark, root, "allocate_stock", target, run_id)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockade.outcome import Outcome
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 
 @dataclass(frozen=True)
@@ -109,20 +110,24 @@ def quarantine(table: str, tables: Tables) -> Outcome:
     return Outcome(result=result, replaced={f"{table}_clean": clean, f"{table}_quarantine": held})
 
 
-def run_quarantine_users(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine("m_user", Tables(spark, root)).result
+def run_quarantine_users(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(quarantine("m_user", Tables(spark, root)), spark, root, "quarantine_users", target, run_id)
 
 
-def run_quarantine_materials(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine("logistics_materials", Tables(spark, root)).result
+def run_quarantine_materials(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(quarantine("logistics_materials", Tables(spark, root)), spark, root, "quarantine_materials", target, run_id)
 
 
-def run_quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine("transportation_orders", Tables(spark, root)).result
+def run_quarantine_orders(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(quarantine("transportation_orders", Tables(spark, root)), spark, root, "quarantine_orders", target, run_id)
 
 
-def run_quarantine_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine("emergency_incidents", Tables(spark, root)).result
+def run_quarantine_incidents(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(quarantine("emergency_incidents", Tables(spark, root)), spark, root, "quarantine_incidents", target, run_id)
 
 
 def constraint_violations(tables: Tables) -> DataFrame:

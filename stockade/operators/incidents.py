@@ -13,6 +13,7 @@ from stockade.functions.rules import is_empty
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 CRITICAL, HIGH = 5, 4
 
@@ -38,9 +39,10 @@ def ingest_incidents(reports: DataFrame, users: DataFrame, as_of: datetime = DEF
     return Outcome(result=result, appended={"incidents": incidents, "security_audit_logs": audit})
 
 
-def run_ingest_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_ingest_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return ingest_incidents(t.emergency_incidents, t.m_user, as_of).result
+    return committed(ingest_incidents(t.emergency_incidents, t.m_user, as_of), spark, root, "ingest_incidents", target, run_id)
 
 
 INGEST_INCIDENTS_SQL = """
@@ -85,9 +87,10 @@ def ingest_graded_incidents(reports: DataFrame, levels: DataFrame, as_of: dateti
     return Outcome(result=result, appended={"emergency_incidents": incidents, "security_audit_logs": audit})
 
 
-def run_ingest_graded_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_ingest_graded_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return ingest_graded_incidents(t.emergency_incidents, t.security_levels, as_of).result
+    return committed(ingest_graded_incidents(t.emergency_incidents, t.security_levels, as_of), spark, root, "ingest_graded_incidents", target, run_id)
 
 
 INGEST_GRADED_INCIDENTS_SQL = """
@@ -167,9 +170,10 @@ def escalate_incidents(audit: DataFrame, incidents: DataFrame, as_of: datetime =
                    appended={"emergency_escalations": escalations, "security_audit_logs": audit_out})
 
 
-def run_escalate_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_escalate_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return escalate_incidents(t.security_audit_logs, t.emergency_incidents, as_of).result
+    return committed(escalate_incidents(t.security_audit_logs, t.emergency_incidents, as_of), spark, root, "escalate_incidents", target, run_id)
 
 
 ESCALATE_INCIDENTS_SQL = """
@@ -198,8 +202,9 @@ def resolve_incidents(incidents: DataFrame, incident_type: str = "fuel leak",
 
 
 def run_resolve_incidents(spark: SparkSession, root: str, incident_type: str = "fuel leak",
-                          notes: str = "resolved by operator", as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return resolve_incidents(Tables(spark, root).emergency_incidents, incident_type, notes, as_of).result
+                          notes: str = "resolved by operator", as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(resolve_incidents(Tables(spark, root).emergency_incidents, incident_type, notes, as_of), spark, root, "resolve_incidents", target, run_id)
 
 
 RESOLVE_INCIDENTS_SQL = """

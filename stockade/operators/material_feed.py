@@ -30,6 +30,7 @@ from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.session import ensure_checkpoint_dir
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 ACTIONS = ["CREATE", "UPDATE", "DELETE"]
 FIELDS = ["material_name", "category", "unit", "current_stock", "min_stock_level", "max_stock_level",
@@ -160,5 +161,6 @@ def _outcome(result: DataFrame, changes: DataFrame, materials: DataFrame, as_of:
                    appended={"security_audit_logs": audit}, rejects=rejects)
 
 
-def run_apply_material_changes(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return apply_material_changes(Tables(spark, root), as_of).result
+def run_apply_material_changes(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(apply_material_changes(Tables(spark, root), as_of), spark, root, "apply_material_changes", target, run_id)

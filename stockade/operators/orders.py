@@ -18,6 +18,7 @@ from stockade.functions.rules import is_empty
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 
 def ingest_orders(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcome:
@@ -43,8 +44,9 @@ def ingest_orders(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outco
     return Outcome(result=result, appended={"transport_orders": orders, "security_audit_logs": audit})
 
 
-def run_ingest_orders(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return ingest_orders(Tables(spark, root).transportation_orders, as_of).result
+def run_ingest_orders(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(ingest_orders(Tables(spark, root).transportation_orders, as_of), spark, root, "ingest_orders", target, run_id)
 
 
 INGEST_ORDERS_SQL = """
@@ -70,8 +72,9 @@ def complete_pending_orders(orders: DataFrame, n: int = 10, as_of: datetime = DE
     return Outcome(result=result, replaced={"transportation_orders": next_orders})
 
 
-def run_complete_pending_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return complete_pending_orders(Tables(spark, root).transportation_orders, n).result
+def run_complete_pending_orders(spark: SparkSession, root: str, n: int = 10, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(complete_pending_orders(Tables(spark, root).transportation_orders, n), spark, root, "complete_pending_orders", target, run_id)
 
 
 COMPLETE_PENDING_ORDERS_SQL = """
@@ -122,9 +125,10 @@ def apply_shipment_events(events: DataFrame, orders: DataFrame, as_of: datetime
                    appended={"transport_tracking": accepted, "security_audit_logs": audit}, rejects=refused)
 
 
-def run_apply_shipment_events(spark: SparkSession, root: str) -> DataFrame:
+def run_apply_shipment_events(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return apply_shipment_events(t.shipment_events, t.transportation_orders).result
+    return committed(apply_shipment_events(t.shipment_events, t.transportation_orders), spark, root, "apply_shipment_events", target, run_id)
 
 
 APPLY_SHIPMENT_EVENTS_SQL = """

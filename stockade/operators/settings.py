@@ -12,6 +12,7 @@ from stockade.functions import ts_lit
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -31,8 +32,9 @@ def upsert_config(t_config: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outco
     return Outcome(result=result, replaced={"t_config_current": result}, appended={"security_audit_logs": log})
 
 
-def run_upsert_config(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_config(Tables(spark, root).t_config).result
+def run_upsert_config(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(upsert_config(Tables(spark, root).t_config), spark, root, "upsert_config", target, run_id)
 
 
 UPSERT_CONFIG_SQL = """

@@ -13,6 +13,7 @@ from stockade.functions.rules import is_empty
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 LOW_STOCK_THRESHOLD = 10
 
@@ -41,8 +42,9 @@ def ingest_materials(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Ou
     return Outcome(result=result, appended={"materials": rows, "security_audit_logs": audit})
 
 
-def run_ingest_materials(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return ingest_materials(Tables(spark, root).logistics_materials, as_of).result
+def run_ingest_materials(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(ingest_materials(Tables(spark, root).logistics_materials, as_of), spark, root, "ingest_materials", target, run_id)
 
 
 INGEST_MATERIALS_SQL = """
@@ -68,9 +70,10 @@ def insert_missing(changes: DataFrame, materials: DataFrame) -> Outcome:
     return Outcome(result=result, appended={"logistics_materials": rows})
 
 
-def run_insert_missing(spark: SparkSession, root: str) -> DataFrame:
+def run_insert_missing(spark: SparkSession, root: str, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return insert_missing(t.material_changes, t.logistics_materials).result
+    return committed(insert_missing(t.material_changes, t.logistics_materials), spark, root, "insert_missing", target, run_id)
 
 
 INSERT_MISSING_SQL = """
@@ -102,8 +105,9 @@ def low_stock_alerts(materials: DataFrame, threshold: int = LOW_STOCK_THRESHOLD,
 
 
 def run_low_stock_alerts(spark: SparkSession, root: str, threshold: int = LOW_STOCK_THRESHOLD,
-                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return low_stock_alerts(Tables(spark, root).logistics_materials, threshold, as_of).result
+                         as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    return committed(low_stock_alerts(Tables(spark, root).logistics_materials, threshold, as_of), spark, root, "low_stock_alerts", target, run_id)
 
 
 LOW_STOCK_ALERTS_SQL = """

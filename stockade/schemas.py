@@ -68,6 +68,10 @@ DEBUG_LOG = _schema(
     ("id", L), ("procedure_name", S), ("step_name", S), ("message", S), ("variable_name", S),
     ("variable_value", S), ("created_at", TS))
 
+ALERT_REQUESTS = _schema(
+    ("request_id", L), ("requested_at", TS), ("material_id", L), ("alert_type", S), ("message", S),
+    ("priority", S), ("requested_by", L), ("spot", S))
+
 # Tables that jobs append to.
 ACCESS_LOG = _schema(
     ("request_id", L), ("user_id", L), ("action", S), ("required_level", I), ("user_level", I),
@@ -106,6 +110,7 @@ TABLES = {
     "access_requests": ACCESS_REQUESTS,
     "shipment_events": SHIPMENT_EVENTS,
     "debug_log": DEBUG_LOG,
+    "alert_requests": ALERT_REQUESTS,
 }
 
 __all__ = [name for name in dir() if name.isupper()] + [

@@ -9,20 +9,21 @@ are numbered after the largest audit_id already in the trail.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockade.functions import add_position
 from stockade.outcome import Outcome
+from stockade.session import ensure_checkpoint_dir
 from stockade.sources.tables import Tables
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
+    """Whether a finished write is at ``path``; a storage error is raised, not taken for an absent file."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
 
 
 def number_audit_rows(rows: DataFrame, audit: DataFrame) -> DataFrame:
@@ -53,3 +54,16 @@ def commit_outcome(outcome: Outcome, tables: Tables, target: str, run_id: str) -
     outcome.result.write.mode("overwrite").parquet(f"{base}/_result")
     spark.createDataFrame(written, "table string, kind string").coalesce(1).write.json(manifest)
     return True
+
+
+def committed(outcome: Outcome, spark: SparkSession, root: str, job: str, target: str | None = None,
+              run_id: str | None = None) -> DataFrame:
+    """Commit what a job changes and return its result rows as written.
+
+    Without a target the commit goes under the session's shared checkpoint folder.  A ``run_id`` that is
+    already committed there is not applied again; without one, every call is a new run.
+    """
+    target = target or f"{ensure_checkpoint_dir(spark)}/commits/{job}"
+    run_id = run_id or uuid.uuid4().hex
+    commit_outcome(outcome, Tables(spark, root), target, run_id)
+    return spark.read.schema(outcome.result.schema).parquet(f"{target.rstrip('/')}/{run_id}/_result")

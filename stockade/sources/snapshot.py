@@ -33,7 +33,7 @@ def snapshot_tables(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
     spark = tables.spark
     bid = backup_id_for(as_of)
     base = f"{target.rstrip('/')}/{bid}"
-    names = names or list(schemas.TABLES)
+    names = names or [n for n in schemas.TABLES if n != "alert_requests"]  # requests are no state to restore
     pending = spark.createDataFrame([(bid, n, None, "IN_PROGRESS") for n in names], MANIFEST_SCHEMA)
     pending.coalesce(1).write.mode("overwrite").json(f"{base}/_manifest")
     rows = []
