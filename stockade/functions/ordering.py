@@ -4,7 +4,7 @@
 the rows are range-partitioned by the sort key instead (Spark samples the key
 to balance the ranges, which also splits a hot value across tasks), each
 partition's size is counted, and a row's position is the sum of the sizes of
-the partitions before it plus its rank inside its own partition.  The only
+the partitions before it plus its place inside its own partition.  The only
 data that crosses to a single task is one count per partition.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockade.session import ensure_checkpoint_dir
 
 _PID = "_range_pid"
+_ROW = "_range_row"
 _OFF = "_range_offset"
 
 
@@ -29,15 +30,17 @@ def add_position(df: DataFrame, order: list[Column], name: str = "position", sta
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ranged = df.orderBy(*order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    ranged = df.orderBy(*order).withColumn(_ROW, F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The generated id holds the partition above bit 33 and the row's place in it below.
+    ranged = ranged.withColumn(_PID, F.shiftright(_ROW, 33))
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, safe to window and broadcast.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
-    inside = Window.partitionBy(_PID).orderBy(*order)
+    inside = F.col(_ROW).bitwiseAND(F.lit((1 << 33) - 1))
     return (ranged.join(F.broadcast(offsets), _PID)
-            .withColumn(name, (F.col(_OFF) + F.row_number().over(inside) + F.lit(start - 1)).cast("long"))
-            .drop(_PID, _OFF))
+            .withColumn(name, (F.col(_OFF) + inside + F.lit(start)).cast("long"))
+            .drop(_PID, _ROW, _OFF))
 
 
 def top_n_with_position(df: DataFrame, order: list[Column], n: int | None, offset: int = 0,

@@ -35,6 +35,17 @@ def _borders(ranged: DataFrame, key: str, order: list[str], partial: Column) ->
             .join(per_key.withColumnRenamed(key, "last_key"), [PID, "last_key"], "left"))
 
 
+def _carried(borders: DataFrame, combine: Column) -> DataFrame:
+    """Per partition: its first key and, as ``_in``, ``combine`` over that key's parts in earlier partitions.
+
+    Rows are sorted by key, so a key that reaches into a partition also ends the one before it.
+    """
+    along = Window.orderBy(PID)  # one row per partition
+    so_far = borders.withColumn("_so_far", combine.over(Window.partitionBy("last_key").orderBy(PID)))
+    reaches = F.lag("last_key").over(along).eqNullSafe(F.col("first_key"))
+    return so_far.select(PID, "first_key", F.when(reaches, F.lag("_so_far").over(along)).alias("_in"))
+
+
 def running_sum_by_key(df: DataFrame, key: str, order: list[str], value: str, name: str,
                        inclusive: bool = True) -> DataFrame:
     """``name`` = sum of ``value`` over the rows of the same key up to this row
@@ -44,12 +55,7 @@ def running_sum_by_key(df: DataFrame, key: str, order: list[str], value: str, na
     local_w = (Window.partitionBy(PID, key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
                .rowsBetween(Window.unboundedPreceding, frame_end))
     borders = _borders(ranged, key, order, F.sum(value))
-    # Bounded by the number of partitions: a self-join of the border table.
-    incoming = (borders.alias("p").join(
-        borders.alias("q"),
-        (F.col("q.last_key").eqNullSafe(F.col("p.first_key"))) & (F.col(f"q.{PID}") < F.col(f"p.{PID}")), "inner")
-        .groupBy(F.col(f"p.{PID}").alias(PID), F.col("p.first_key").alias("first_key"))
-        .agg(F.sum("q.part").alias("_in")))
+    incoming = _carried(borders, F.sum("part"))
     out = ranged.join(F.broadcast(incoming), PID, "left")
     carried = F.when(F.col(key).eqNullSafe(F.col("first_key")), F.coalesce(F.col("_in"), F.lit(0))).otherwise(0)
     local = F.coalesce(F.sum(value).over(local_w), F.lit(0))
@@ -67,12 +73,7 @@ def previous_value_by_key(df: DataFrame, key: str, order: list[str], value: str,
     ordkey = F.struct(*[F.col(c) for c in order])
     last_val = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), ordkey))
     borders = _borders(ranged, key, order, last_val)
-    cand = (borders.alias("p").join(
-        borders.alias("q"),
-        (F.col("q.last_key").eqNullSafe(F.col("p.first_key"))) & (F.col(f"q.{PID}") < F.col(f"p.{PID}"))
-        & F.col("q.part").isNotNull(), "inner")
-        .groupBy(F.col(f"p.{PID}").alias(PID))
-        .agg(F.max_by(F.col("q.part"), F.col(f"q.{PID}")).alias("_in"), F.first("p.first_key").alias("first_key")))
+    cand = _carried(borders, F.last("part", ignorenulls=True))
     out = ranged.join(F.broadcast(cand), PID, "left")
     local = F.last(F.col(value), ignorenulls=True).over(local_w)
     carried = F.when(F.col(key).eqNullSafe(F.col("first_key")), F.col("_in"))

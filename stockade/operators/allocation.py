@@ -2,19 +2,18 @@
 
 A rejected request uses no stock, so a later, smaller request can still be
 served: stock 10 with requests 6, 6, 4 gives accept, reject, accept.  That is
-not a running sum, but most of it can be settled with running sums:
+not a running sum, but a few phases of running sums settle it exactly:
 
 1. Requests that pass the checks not involving stock ("eligible") are the
    only ones that can consume stock.
-2. Round: with s = stock left for a material, every undecided request whose
-   running quantity sum fits in s is accepted (the sum only grows, so all
-   earlier ones fit too).  The first one that does not fit is rejected and
-   the stock becomes s' = s - (sum accepted).  Stock never grows, so every
-   later request larger than s' is rejected at once.
-3. Rounds repeat on the shrinking undecided set.  Running sums use the keyed
-   scan that splits a hot material over many tasks.  Once every material has
-   at most ``fold_limit`` undecided requests, an exact sequential fold per
-   material (one sorted pass per partition) finishes them; that group size is checked.
+2. With s = stock left for a material and p the largest power of two within
+   s, requests below p all fit while the stock stays at or above p.  The phase
+   ends at the first request that takes the stock below p: a small one, or the
+   first larger one that still fits.  Larger ones before it are rejected.
+3. Stock never grows, so later requests above the stock left are rejected at
+   once; the others enter the next phase.  Each phase lowers the power of two,
+   so integer stock needs at most 31 phases, whatever the number of requests.
+   The running sums split a hot material over many tasks.
 
 Finally one more keyed running sum of accepted quantities gives every
 request's stock after it, which also decides whether a request failing the
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
 from stockade.functions import add_position, first_reason
-from stockade.functions.fold import keyed_fold
 from stockade.functions.scan import running_sum_by_key
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
@@ -39,10 +37,6 @@ from stockade.session import ensure_checkpoint_dir
 from stockade.sources import Tables
 from stockade.sources.commit import committed
 
-FOLD_LIMIT = 200_000
-MAX_ROUNDS = 64
-
-
 def material_by_code(materials: DataFrame) -> DataFrame:
     """For each exact code, the row with the lowest material_id (its id, stock and level)."""
     first = materials.groupBy("material_code").agg(
@@ -52,55 +46,40 @@ def material_by_code(materials: DataFrame) -> DataFrame:
                         F.col("m.security_level_id").alias("material_level"))
 
 
-def _fold_step(state: dict, row) -> tuple | None:
-    """Accept a request when it fits in the stock left for its material."""
-    if "stock" not in state:
-        state["stock"] = int(row.stock)
-    if row.quantity <= state["stock"]:
-        state["stock"] -= int(row.quantity)
-        return (int(row.material_id), int(row.seq))
-    return None
+def allocation_phase(undecided: DataFrame) -> DataFrame:
+    """Add ``took`` (accepted in this phase) and ``end`` (seq that ends the material's phase, NULL if none does).
 
-
-def settle_allocation(eligible: DataFrame, start: DataFrame, fold_limit: int = FOLD_LIMIT,
-                      max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    ``undecided``: material_id, seq, quantity and stock, with 0 < quantity <= stock.
+    """
+    power = F.expr("shiftleft(1L, length(bin(stock)) - 1)")
+    sized = undecided.withColumn("small", F.when(F.col("quantity") < power, F.col("quantity")).otherwise(0).cast("long"))
+    summed = running_sum_by_key(sized, "material_id", ["seq"], "small", "used")
+    left, small = F.col("stock") - F.col("used"), F.col("small") > 0
+    ends = summed.where(F.when(small, left < power).otherwise(F.col("quantity") <= left)).groupBy("material_id").agg(
+        F.min("seq").alias("end"))
+    before = F.col("end").isNull() | (F.col("seq") < F.col("end"))
+    return summed.join(ends, "material_id", "left").select(
+        "material_id", "seq", "quantity", "stock", "end",
+        ((small & before) | F.coalesce(F.col("seq") == F.col("end"), F.lit(False))).alias("took"))
+
+
+def settle_allocation(eligible: DataFrame, start: DataFrame) -> DataFrame:
     """(material_id, seq) of the accepted eligible requests.
 
     ``eligible``: material_id, seq, quantity (> 0).  ``start``: material_id, stock.
     """
     ensure_checkpoint_dir(eligible.sparkSession)
-    undecided = eligible.select("material_id", "seq", "quantity").checkpoint()
-    stock = start.select("material_id", F.col("stock").cast("long")).checkpoint()
-    accepted: list[DataFrame] = []
-    for _ in range(max_rounds):
-        sizes = undecided.groupBy("material_id").agg(F.count(F.lit(1)).alias("n")).agg(
-            F.max("n").alias("largest")).first()
-        if sizes["largest"] is None:
-            break
-        if sizes["largest"] <= fold_limit:
-            # Every remaining group is small: finish with the exact sequential rule.
-            rest = undecided.join(stock, "material_id")
-            done = keyed_fold(rest, "material_id", ["seq"], "material_id long, seq long", dict, _fold_step)
-            accepted.append(done.checkpoint())
-            undecided = None
-            break
-        u = running_sum_by_key(undecided.join(stock, "material_id"), "material_id", ["seq"], "quantity", "cs")
-        first_miss = u.where(F.col("cs") > F.col("stock")).groupBy("material_id").agg(F.min("seq").alias("miss"))
-        u = u.join(first_miss, "material_id", "left").checkpoint()
-        took = u.where(F.col("miss").isNull() | (F.col("seq") < F.col("miss")))
-        accepted.append(took.select("material_id", "seq").checkpoint())
-        used = took.groupBy("material_id").agg(F.sum("quantity").alias("used"))
-        stock = (stock.join(used, "material_id", "left")
-                 .select("material_id", (F.col("stock") - F.coalesce("used", F.lit(0))).alias("stock")).checkpoint())
-        undecided = (u.where(F.col("seq") > F.col("miss")).select("material_id", "seq", "quantity")
-                     .join(stock, "material_id").where(F.col("quantity") <= F.col("stock"))
-                     .select("material_id", "seq", "quantity").checkpoint())
-    else:
-        raise RuntimeError("allocation did not settle; raise max_rounds")
-    out = accepted[0] if accepted else eligible.select("material_id", "seq").limit(0)
-    for part in accepted[1:]:
-        out = out.unionByName(part)
-    return out
+    stock = start.select("material_id", F.col("stock").cast("long").alias("stock"))
+    undecided = eligible.select("material_id", "seq", "quantity")
+    accepted = undecided.select("material_id", "seq").limit(0)
+    while True:
+        phase = allocation_phase(undecided.join(stock, "material_id").where("quantity <= stock")).checkpoint()
+        if phase.isEmpty():
+            return accepted
+        accepted = accepted.unionByName(phase.where("took").select("material_id", "seq"))
+        stock = phase.groupBy("material_id").agg(
+            (F.max("stock") - F.sum(F.when(F.col("took"), F.col("quantity")).otherwise(0))).alias("stock"))
+        undecided = phase.where("seq > end").select("material_id", "seq", "quantity")
 
 
 def allocate(requests: DataFrame, materials: DataFrame, orders: DataFrame, levels: DataFrame,

@@ -94,7 +94,9 @@ def _decide(spark, changes: DataFrame, holders: DataFrame, base_id: int, referen
 
 
 def apply_material_changes(tables: Tables, as_of: datetime = DEFAULT_AS_OF,
-                           changes: DataFrame | None = None, materials: DataFrame | None = None) -> Outcome:
+                           changes: DataFrame | None = None, materials: DataFrame | None = None,
+                           last_id: int = 0) -> Outcome:
+    """Apply the changes in seq order.  ``last_id`` is the largest id ever given, where its row may be deleted by now."""
     spark = tables.spark
     ensure_checkpoint_dir(spark)
     changes = tables.material_changes if changes is None else changes
@@ -111,7 +113,7 @@ def apply_material_changes(tables: Tables, as_of: datetime = DEFAULT_AS_OF,
     holders = materials.select("material_code", "material_id").join(
         referenced_ids.withColumn("referenced", F.lit(True)), "material_id", "left").select(
         "material_code", "material_id", F.coalesce("referenced", F.lit(False)).alias("referenced"))
-    base_id = int(materials.agg(F.coalesce(F.max("material_id"), F.lit(0))).first()[0])
+    base_id = max(last_id, int(materials.agg(F.coalesce(F.max("material_id"), F.lit(0))).first()[0]))
     ref_creates = spark.createDataFrame([], "seq long")
     # Every pass settles at least the first created row whose references were not known, so this ends.
     while True:

@@ -18,9 +18,10 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from stockade import DEFAULT_AS_OF
 from stockade.operators.access import BURST_MIN_DENIALS, BURST_WINDOW
-from stockade.operators.allocation import allocate
+from stockade.operators.allocation import allocate_stock
 from stockade.operators.material_feed import apply_material_changes
 from stockade.sources import Tables
+from stockade.sources.commit import commit_outcome
 from stockade.streaming.runner import latest_versions, run_available, stream_table, versioned_sink, work_dir
 
 # How late a redelivered copy or an out-of-order row may arrive and still be
@@ -81,12 +82,11 @@ GROUP BY 1, 2
 def shipment_status_stream(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Current status per order: the kept event with the latest created_at (ties: larger event_id).
 
-    Copies of an event are dropped within the watermark; events for unknown
-    orders are dropped by a stream-static semi join.  The state holds one
-    row per order.
+    An event counts however late it arrives, so no watermark ends the state: it
+    holds one row per order and the ids of the events seen.  Events for unknown
+    orders are dropped by a stream-static semi join.
     """
-    kept = (event_time(events.where(F.col("status").isNotNull()), "created_at", EVENT_DELAY)
-            .dropDuplicatesWithinWatermark(["event_id"])
+    kept = (events.where(F.col("status").isNotNull()).dropDuplicates(["event_id"])
             .join(orders.select("order_id"), "order_id", "left_semi"))
     return kept.groupBy("order_id").agg(F.max(F.struct("created_at", "event_id", "status")).alias("_l"),
                                         F.count(F.lit(1)).alias("events")).select(
@@ -228,59 +228,69 @@ STREAM_AUDIT_DEDUP_SQL = "SELECT DISTINCT * FROM security_audit_logs"
 
 # ---------------------------------------------------------------- feeds with carried state
 
+def committed_before(spark: SparkSession, commits: str, name: str, batch_id: int) -> DataFrame:
+    """The rows that all batches before ``batch_id`` committed as ``name``."""
+    return (spark.read.option("basePath", commits).parquet(f"{commits}/batch_id=*/{name}")
+            .where(F.col("batch_id") < batch_id).drop("batch_id"))
+
+
+def tables_before(t: Tables, commits: str, batch_id: int) -> Tables:
+    """The tables as the batches before ``batch_id`` left them: their stock master, and logs with their rows.
+
+    A batch never reads what it wrote itself, so one that is replayed after a failure decides the same.
+    """
+    if batch_id == 0:
+        return t
+    stock = t.spark.read.schema(t.logistics_materials.schema).parquet(
+        f"{commits}/batch_id={batch_id - 1}/logistics_materials")
+    audit = committed_before(t.spark, commits, "security_audit_logs__appended", batch_id)
+    return t.with_table("logistics_materials", stock).with_table(
+        "security_audit_logs", t.security_audit_logs.unionByName(audit, allowMissingColumns=True))
+
+
 def run_stream_stock_allocation(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                                 files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """Allocation per micro-batch, carrying each material's remaining stock to the next batch.
 
     Each batch is allocated with the batch rules against the stock the
-    previous batch left (kept as a versioned Parquet table); order ids
-    continue after the largest id so far.  Batches must arrive in seq order,
-    as an ordered source (a log or numbered files) delivers them.
+    previous batch left, and committed with its orders, audit rows and rejects;
+    order ids continue after the largest id so far.  Batches must arrive in seq
+    order, as an ordered source (a log or numbered files) delivers them.
     """
     base = work_dir(spark, "stock_allocation", work)
+    commits = f"{base}/commits"
     t = Tables(spark, root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            state = spark.read.parquet(f"{base}/state")
-            latest = state.agg(F.max("batch_id")).first()[0]
-            materials = state.where(F.col("batch_id") == latest).drop("batch_id")
-            orders = t.transportation_orders.select("order_id").unionByName(
-                spark.read.parquet(f"{base}/decisions").where(F.col("batch_id") < batch_id).select("order_id"))
-        except Exception:
-            materials, orders = t.logistics_materials, t.transportation_orders.select("order_id")
-        decided, used = allocate(batch, materials, orders, t.security_levels, as_of)
-        decided.select("seq", "accepted", "reason", "material_id", "stock_after", "order_id", "order_number") \
-            .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{base}/decisions/batch_id={batch_id}")
-        nxt = materials.join(used, "material_id", "left").withColumn(
-            "current_stock", (F.col("current_stock") - F.coalesce("allocated", F.lit(0))).cast("int")).drop(
-            "allocated")
-        nxt.write.mode("overwrite").parquet(f"{base}/state/batch_id={batch_id}")
+        now = tables_before(t, commits, batch_id)
+        if batch_id > 0:
+            now = now.with_table("transportation_orders", t.transportation_orders.unionByName(
+                committed_before(spark, commits, "transportation_orders__appended", batch_id), allowMissingColumns=True))
+        commit_outcome(allocate_stock(now, as_of, requests=batch), now, commits, f"batch_id={batch_id}")
 
     src = stream_table(spark, root, "order_requests", files_per_batch)
     run_available(src.writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/decisions").drop("batch_id")
+    return spark.read.parquet(f"{commits}/batch_id=*/_result")
 
 
 def run_stream_material_feed(spark: SparkSession, root: str, files_per_batch: int | None = None,
                              work: str | None = None) -> DataFrame:
-    """The change feed per micro-batch against the stock master the previous batch left."""
+    """The change feed per micro-batch against the stock master the previous batch left.
+
+    New rows are numbered after the largest id ever given, also when that row was deleted since.
+    """
     base = work_dir(spark, "material_feed", work)
+    commits = f"{base}/commits"
     t = Tables(spark, root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            state = spark.read.parquet(f"{base}/state")
-            latest = state.agg(F.max("batch_id")).first()[0]
-            materials = state.where(F.col("batch_id") == latest).drop("batch_id")
-        except Exception:
-            materials = t.logistics_materials
-        out = apply_material_changes(t, changes=batch, materials=materials)
-        out.result.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{base}/decisions/batch_id={batch_id}")
-        out.replaced["logistics_materials"].write.mode("overwrite").parquet(f"{base}/state/batch_id={batch_id}")
+        now = tables_before(t, commits, batch_id)
+        given = t.logistics_materials.select("material_id")
+        if batch_id > 0:
+            given = given.unionByName(committed_before(spark, commits, "_result", batch_id).select("material_id"))
+        last_id = given.agg(F.coalesce(F.max("material_id"), F.lit(0))).first()[0]
+        commit_outcome(apply_material_changes(now, changes=batch, last_id=last_id), now, commits, f"batch_id={batch_id}")
 
     src = stream_table(spark, root, "material_changes", files_per_batch)
     run_available(src.writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/decisions").drop("batch_id")
+    return spark.read.parquet(f"{commits}/batch_id=*/_result")

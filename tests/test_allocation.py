@@ -46,16 +46,17 @@ def test_six_six_four(spark):
     assert got == [1, 3]
 
 
-@pytest.mark.parametrize("fold_limit", [0, 10_000])
-def test_rounds_and_fold_agree_with_model(spark, fold_limit):
+@pytest.mark.parametrize("largest", [30, 600])
+def test_phases_agree_with_model(spark, largest):
+    """Small requests, and mostly requests that are too large for the stock left."""
     rng = random.Random(3)
     rows, stock = [], {1: 500, 2: 40, 3: 7}
     for seq in range(1, 1500):
         mid = 1 if rng.random() < 0.7 else rng.choice([2, 3])
-        rows.append((mid, seq * 11, rng.randint(1, 30)))
+        rows.append((mid, seq * 11, rng.randint(1, largest)))
     elig = spark.createDataFrame(rows, "material_id long, seq long, quantity int")
     start = spark.createDataFrame(list(stock.items()), "material_id long, stock long")
-    got = {(r.material_id, r.seq) for r in settle_allocation(elig, start, fold_limit=fold_limit).collect()}
+    got = {(r.material_id, r.seq) for r in settle_allocation(elig, start).collect()}
     want, left = set(), dict(stock)
     for mid, seq, q in rows:
         if q <= left[mid]:

@@ -1,4 +1,6 @@
-"""Each stream's final result against its batch rule, plus a restart from the checkpoint."""
+"""Each stream's final result against its batch rule, over several batches, and after a restart or a replayed batch."""
+
+import os
 
 import pytest
 
@@ -47,3 +49,53 @@ def test_restart_resumes_without_doubling(spark, odd, scratch):
     first = _rows(st.run_stream_shipment_status(spark, odd, work=scratch + "/s"))
     again = _rows(st.run_stream_shipment_status(spark, odd, work=scratch + "/s"))
     assert first == again
+
+
+def in_files(spark, tables_dir, scratch, table, order, files=3):
+    """A folder like ``tables_dir`` whose ``table`` is cut into files that arrive one after another."""
+    root = f"{scratch}/tables"
+    os.makedirs(root)
+    for name in os.listdir(tables_dir):
+        if name.endswith(".parquet") and name != f"{table}.parquet":
+            os.symlink(f"{tables_dir}/{name}", f"{root}/{name}")
+    rows = spark.read.parquet(f"{tables_dir}/{table}.parquet")
+    bounds = rows.approxQuantile(order, [i / files for i in range(1, files)], 0.0)
+    for low, high in zip([float("-inf"), *bounds], [*bounds, float("inf")]):
+        rows.where((rows[order] > low) & (rows[order] <= high)).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("table,stream,batch", [
+    ("order_requests", st.run_stream_stock_allocation, run_allocate_stock),
+    ("material_changes", st.run_stream_material_feed, run_apply_material_changes)], ids=["allocation", "material_feed"])
+def test_batches_and_a_replay_equal_one_run(spark, odd, scratch, table, stream, batch):
+    root = in_files(spark, odd, scratch, table, "seq")
+    want = batch(spark, odd)
+    got = stream(spark, root, files_per_batch=1, work=f"{scratch}/work")
+    assert _rows(got.select(*want.columns)) == _rows(want)
+    # Spark takes a batch without this entry for unfinished and runs it again; so does a lost manifest with its commit.
+    for folder, names in ((f"{scratch}/work/checkpoint/commits", ["2", ".2.crc"]), (f"{scratch}/work/commits/batch_id=2/_manifest", ["_SUCCESS"])):
+        for name in names:
+            if os.path.exists(f"{folder}/{name}"):
+                os.remove(f"{folder}/{name}")
+    os.rename(f"{scratch}/work/commits/batch_id=2/_manifest", f"{scratch}/work/lost_manifest")
+    again = stream(spark, root, files_per_batch=1, work=f"{scratch}/work")
+    assert _rows(again.select(*want.columns)) == _rows(want)
+
+
+def test_late_tracking_events_count(spark, odd, scratch):
+    """Events arrive newest first, so later files hold events that are months late."""
+    root = f"{scratch}/tables"
+    os.makedirs(root)
+    os.symlink(f"{odd}/transportation_orders.parquet", f"{root}/transportation_orders.parquet")
+    events = spark.read.parquet(f"{odd}/shipment_events.parquet")
+    for late in ("created_at >= '2026-07-01'", "created_at < '2026-07-01' OR created_at IS NULL"):
+        events.where(late).coalesce(1).write.mode("append").parquet(f"{root}/shipment_events.parquet")
+    from stockade.streaming import jobs
+    whole = jobs.stream_table
+    jobs.stream_table = lambda *a: whole(*a, files_per_batch=1)
+    try:
+        got = st.run_stream_shipment_status(spark, root)
+    finally:
+        jobs.stream_table = whole
+    assert_same(got, odd, st.STREAM_SHIPMENT_STATUS_SQL)
