@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockade.functions.timefn import ts_lit
+from stockade.outcome import Outcome
 
 AUDIT_COLUMNS = ["user_id", "action_type", "table_name", "record_id", "old_values", "new_values",
                  "ip_address", "user_agent", "session_id", "security_level", "timestamp"]
@@ -59,3 +60,11 @@ def audit_rows(df: DataFrame, *, action_type: str | Column, table_name: str | Co
 def distinct_audit(audit: DataFrame) -> DataFrame:
     """One row per audit_id: redelivered copies are identical, so any one is the row."""
     return audit.dropDuplicates(["audit_id"])
+
+
+def recorded_report(result: DataFrame, action_type: str, table_name: str, at: datetime) -> Outcome:
+    """A report and the one audit row that records its run and how many rows it had."""
+    size = result.agg(F.count(F.lit(1)).alias("rows"))
+    audit = audit_rows(size, action_type=action_type, table_name=table_name, record_id=None, at=at, order=F.lit(0),
+                       new_values=json_object(rows=F.col("rows")))
+    return Outcome(result=result, appended={"security_audit_logs": audit})

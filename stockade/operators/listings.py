@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from stockade import DEFAULT_AS_OF
 from stockade.functions import add_position, top_n_with_position, ts_lit
 from stockade.functions.topk import top_n_distinct
+from stockade.operators.audit import recorded_report
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 
 # ---------------------------------------------------------------- stock master
@@ -95,8 +97,11 @@ def low_stock(materials: DataFrame, threshold: int = 10) -> DataFrame:
         F.lit("LOW_STOCK").alias("alert"))
 
 
-def run_low_stock(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
-    return low_stock(Tables(spark, root).logistics_materials, threshold)
+def run_low_stock(spark: SparkSession, root: str, threshold: int = 10, as_of: datetime = DEFAULT_AS_OF,
+                  target: str | None = None, run_id: str | None = None) -> DataFrame:
+    rows = low_stock(Tables(spark, root).logistics_materials, threshold)
+    return committed(recorded_report(rows, "MONITOR_INVENTORY", "logistics_materials", as_of), spark, root, "low_stock",
+                     target, run_id)
 
 
 LOW_STOCK_SQL = """

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from stockade import DEFAULT_AS_OF
 from stockade.functions import add_position, ratio_half_up, ts_lit
 from stockade.functions.timefn import day_start
+from stockade.operators.audit import recorded_report
 from stockade.operators.routes import date_range
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 
 def _audit_between(audit: DataFrame, lo: datetime | None, hi: datetime | None, inclusive_hi: bool = False):
@@ -92,9 +94,12 @@ def user_activity(audit: DataFrame, users: DataFrame, as_of: datetime = DEFAULT_
 
 
 def run_user_activity(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
-                      start: date | None = None, end: date | None = None) -> DataFrame:
+                      start: date | None = None, end: date | None = None, target: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return user_activity(t.security_audit_logs, t.m_user, as_of, start, end)
+    rows = user_activity(t.security_audit_logs, t.m_user, as_of, start, end)
+    return committed(recorded_report(rows, "GENERATE_SECURITY_REPORT", "security_audit_logs", as_of), spark, root,
+                     "user_activity", target, run_id)
 
 
 USER_ACTIVITY_SQL = """
@@ -388,8 +393,13 @@ def daily_report(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
                        "security_alerts")
 
 
-def run_daily_report(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return daily_report(Tables(spark, root), as_of)
+def run_daily_report(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
+    """The report, added to the history table ``daily_reports`` on every run."""
+    report = daily_report(Tables(spark, root), as_of)
+    outcome = recorded_report(report, "GENERATE_DAILY_REPORT", "daily_reports", as_of)
+    outcome.also_append("daily_reports", report.withColumn("created_at", ts_lit(as_of)))
+    return committed(outcome, spark, root, "daily_report", target, run_id)
 
 
 DAILY_REPORT_SQL = """

@@ -1,8 +1,10 @@
 """What changing jobs write, and parameters away from their defaults.  Input rows here are made up for the tests."""
 
+import json
+import os
 from datetime import date, datetime
 
-from stockade.operators import accounts, alerts, listings, stock
+from stockade.operators import accounts, alerts, listings, reports, stock
 from stockade.operators.routes import date_range
 from stockade.sources import Tables, exports
 
@@ -52,3 +54,30 @@ def test_json_arrays_with_text_behind_them_are_bad(spark):
         "*", "'BATCH_REQUEST' action_type", "1L user_id", "timestamp_ntz'2025-01-01' timestamp")
     found = {r["audit_id"]: r["reason"] for r in accounts.ingest_users_json(audit).result.collect()}
     assert found == {1: "BAD_JSON", 2: None, 3: "BAD_JSON"}
+
+
+def test_cleared_exports_write_a_file_and_an_audit_row(spark, sf0001, scratch):
+    rows = exports.run_export_cleared_materials(spark, sf0001, user_id=7, out_dir=f"{scratch}/known")
+    file = exports.read_export_csv(spark, f"{scratch}/known/logistics_materials_20261231_235959.csv", rows.schema)
+    assert sorted(map(str, file.collect())) == sorted(map(str, rows.collect())) != []
+    audit = spark.read.parquet(f"{scratch}/known/commits/*/security_audit_logs__appended").collect()
+    assert [(r["user_id"], r["action_type"], r["security_level"]) for r in audit] == [(7, "EXPORT_DATA", "CONFIDENTIAL")]
+    assert exports.run_export_cleared_materials(spark, sf0001, level="confidential", out_dir=f"{scratch}/unknown").isEmpty()
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/unknown/commits/*/_rejects").collect()] == ["UNKNOWN_LEVEL"]
+    assert os.listdir(f"{scratch}/unknown") == ["commits"]
+
+
+def test_account_export_keeps_nulls_and_order(spark, sf0001, scratch):
+    rows = exports.run_export_users(spark, sf0001, out_dir=scratch)
+    lines = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/users.json").collect()]
+    assert sorted(r["id"] for r in lines) == sorted(r["id"] for r in rows.collect())
+    assert all(list(r) == ["id", "name", "status", "last_login_at", "created_at"] for r in lines)
+
+
+def test_reports_are_recorded(spark, sf0001, scratch):
+    report = reports.run_daily_report(spark, sf0001, target=scratch, run_id="day").first()
+    kept = spark.read.parquet(f"{scratch}/day/daily_reports__appended").first()
+    assert kept["created_at"] == datetime(2026, 12, 31, 23, 59, 59) and tuple(kept)[:-1] == tuple(report)
+    low = listings.run_low_stock(spark, sf0001, threshold=50, target=scratch, run_id="low").count()
+    audit = spark.read.parquet(f"{scratch}/low/security_audit_logs__appended").collect()
+    assert [(r["action_type"], json.loads(r["new_values"])) for r in audit] == [("MONITOR_INVENTORY", {"rows": low})]
