@@ -3,8 +3,8 @@ document by n-gram with itself.
 
 Only the rarest n-grams of a document are multiplied: two sets that are similar enough share one of them. A column of
 the matrix gives the pairs worth counting: each document with the column's first document and its neighbours, which
-links groups of copies without listing all their pairs. Bounds from set sizes and places in the order discard pairs
-before their overlap is counted on whole texts. What is still apart afterwards, though it shares a column, is compared
+links groups of copies without listing all their pairs. Bounds from set sizes, places in the order and set parities
+discard pairs before their overlap is counted on whole texts. What is still apart afterwards, though it shares a column, is compared
 in a second product, so no link between different groups is lost.
 """
 
@@ -41,6 +41,22 @@ def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
 
 
+def parity(own: np.ndarray) -> bytes:
+    """A bit for each of about as many places as the set has n-grams: whether an odd number of them falls there."""
+    places = 1 << max(6, len(own).bit_length())
+    return np.packbits(np.bincount((own % np.uint64(places)).astype(np.int64), minlength=places) % 2 == 1).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A lower bound, from their parities, for the number of n-grams that only one of two sets holds.
+
+    An n-gram of both sets flips the same bit twice, so each differing bit needs an n-gram of its own. The longer parity
+    is folded to the length of the shorter.
+    """
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+
+
 def common_grams(texts: DataFrame, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams that occur in three or more of about `rows` texts, and in how many.
 
@@ -62,29 +78,30 @@ def common_grams(texts: DataFrame, size: int, rows: int) -> tuple[np.ndarray, np
 
 
 def signatures(documents: DataFrame, size: int, percent: int, rows: int) -> DataFrame:
-    """(doc_id, text_key, key, n, rare): a hash of the text, one of its n-gram set, the set's size, and its rarest n-grams."""
+    """(doc_id, text_key, key, n, parity, rare): hashes of the text and of its n-gram set, the set's size and parity, and its rarest n-grams."""
     shared = documents.sparkSession.sparkContext.broadcast(common_grams(documents.select("text"), size, rows))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, often = shared.value
         for batch in batches:
-            keys, counts, rare = [], [], []
+            keys, counts, parities, rare = [], [], [], []
             for own in gram_sets(batch["text"], size):
                 n = len(own)
                 keys.append(xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63))
                 counts.append(n)
+                parities.append(parity(own))
                 if n and len(common):
                     at = np.minimum(np.searchsorted(common, own), len(common) - 1)
                     own = own[np.argsort(np.where(common[at] == own, often[at], 0), kind="stable")]
                 rare.append(own[: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32)
             values = np.concatenate([*rare, np.zeros(0, np.int64)]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(keys, pa.int64()), pa.array(counts, pa.int64()),
-                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["doc_id", "text_key", "key", "n", "rare"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(keys, pa.int64()), pa.array(counts, pa.int64()), pa.array(parities, pa.binary()),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["doc_id", "text_key", "key", "n", "parity", "rare"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        each, f"doc_id {kind}, text_key long, key long, n long, rare array<long>")
+        each, f"doc_id {kind}, text_key long, key long, n long, parity binary, rare array<long>")
 
 
 def may_link(one: str, other: str, percent: int) -> Column:
@@ -98,8 +115,22 @@ def may_link(one: str, other: str, percent: int) -> Column:
     return 100 * most >= percent * (size(one) + size(other) - most)
 
 
+def close_enough(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of keys without those whose parities differ too much for a link; none that links is left out."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [least_difference(a.as_py(), b.as_py()) for a, b in zip(batch["parity_a"], batch["parity_b"], strict=True)]
+            sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * np.array(apart, np.int64) <= (100 - percent) * sizes))
+
+    sets = rows.select("key", "n", "parity").dropDuplicates(["key"])
+    first, second = (sets.toDF(side, f"n_{side}", f"parity_{side}") for side in "ab")
+    return pairs.select("a", "b").join(first, "a").join(second, "b").mapInArrow(each, "a long, b long")
+
+
 def overlapping(pairs: DataFrame, documents: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of keys whose texts' n-gram sets overlap enough; one text stands for each key."""
+    pairs = stored(close_enough(pairs, rows, percent))
     needed = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
     chosen = stored(rows.select("key", "text_key").join(needed, "key", "left_semi").groupBy("key").agg(F.min("text_key").alias("text_key")))
     texts = stored(documents.select("text", F.xxhash64("text").alias("text_key")).join(if_small(chosen), "text_key").dropDuplicates(["key"]).select("key", "text"))

@@ -69,6 +69,17 @@ def test_overlap_join_equals_all_pairs(documents, rows):
     same(found, [(r[0], len(s), first[n] if s else r[0]) for r, s, n in zip(rows, sets, name)])
 
 
+@pytest.mark.parametrize("size", [0, 1, 60, 5000])
+def test_parities_never_tell_more_than_the_difference(size):
+    rng = np.random.default_rng(size)
+    one = rng.integers(0, 2**63, size, dtype=np.uint64)
+    for new in (0, 1, size // 2, 3 * size):
+        other = np.concatenate([one[new:], rng.integers(0, 2**63, new, dtype=np.uint64)])
+        bound = overlap_join.least_difference(overlap_join.parity(one), overlap_join.parity(other))
+        assert bound <= len(np.setxor1d(one, other))
+        assert new < 60 or bound > len(one) // 8
+
+
 def test_one_of_each_keeps_clean_and_blank_rows(documents, rows):
     kept = overlap_join.one_of_each(documents)
     assert kept.columns == documents.columns
