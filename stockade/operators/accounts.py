@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
@@ -131,10 +131,18 @@ def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outc
         "audit_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("string").alias("status"), F.lit(False).alias("accepted"),
         F.lit("BAD_JSON").alias("reason"), F.lit(None).cast("string").alias("element"))
+    # A string element that holds JSON text is no object. Only arrays with a string that may start with a brace are
+    # read by position, which parses the whole array again for each element.
+    texts = F.when(F.col("new_values").rlike(r'"\s*[\\{]'), F.col("new_values"))
     elems = batches.where(valid).select(
-        "audit_id", F.posexplode(F.from_json("new_values", "array<string>")).alias("pos", "element"))
-    name = F.get_json_object("element", "$.name")
-    status = F.coalesce(F.get_json_object("element", "$.status"), F.lit("active"))
+        "audit_id", texts.alias("texts"), F.posexplode(F.from_json("new_values", "array<string>")).alias("pos", "element"))
+
+    def field(key: str) -> Column:
+        by_position = F.expr(f"get_json_object(texts, concat('$[', pos, '].{key}'))")
+        return F.when(F.col("texts").isNull(), F.get_json_object("element", f"$.{key}")).otherwise(by_position)
+
+    name = field("name")
+    status = F.coalesce(field("status"), F.lit("active"))
     parsed = elems.select("audit_id", F.col("pos").cast("int"), name.alias("name"), status.alias("status"),
                           "element")
     reason = first_reason((F.col("name").isNull(), "NULL_NAME"),

@@ -61,3 +61,15 @@ def test_audited_insert_keeps_json_nulls(spark):
     got = {r.record_id: json.loads(r.new_values) for r in ac.ingest_users_audited(df).result.collect()}
     assert got[1] == {"name": "x", "status": None, "email": "a@b"}
     assert got[2] == {"name": '"q"', "status": "active", "email": None}
+
+
+def test_json_text_inside_a_string_is_no_account(spark):
+    # Made-up request arrays.
+    arrays = [r'["{\"name\": \"a\", \"status\": \"x\"}", {"name": "b"}, " {\'name\': \'c\'}", "\u007b\"name\": \"d\"}", 5, null]',
+              r'[{"name": "\"e\"", "status": "inactive"}, "f"]']
+    audit = spark.createDataFrame([(i, "BATCH_REQUEST", a) for i, a in enumerate(arrays)],
+                                  "audit_id long, action_type string, new_values string")
+    got = {(r.audit_id, r.pos): (r.name, r.status, r.reason) for r in ac.ingest_users_json(audit).result.collect()}
+    missing = (None, "active", "NULL_NAME")
+    assert got == {(0, 0): missing, (0, 1): ("b", "active", None), (0, 2): missing, (0, 3): missing, (0, 4): missing,
+                   (0, 5): missing, (1, 0): ('"e"', "inactive", None), (1, 1): missing}
