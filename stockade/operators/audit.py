@@ -62,7 +62,7 @@ def distinct_audit(audit: DataFrame) -> DataFrame:
     return audit.dropDuplicates(["audit_id"])
 
 
-def recorded_report(result: DataFrame, action_type: str, table_name: str, at: datetime) -> Outcome:
+def recorded_report(result: DataFrame, action_type: str, table_name: str | None, at: datetime) -> Outcome:
     """A report and the one audit row that records its run and how many rows it had."""
     size = result.agg(F.count(F.lit(1)).alias("rows"))
     audit = audit_rows(size, action_type=action_type, table_name=table_name, record_id=None, at=at, order=F.lit(0),

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stockade import DEFAULT_AS_OF, schemas
+from stockade.operators.audit import recorded_report
 from stockade.session import checkpoint_dir
+from stockade.sources.commit import committed
 from stockade.sources.tables import Tables
 
 MANIFEST_SCHEMA = StructType([StructField("backup_id", StringType()), StructField("table_name", StringType()),
@@ -48,10 +50,15 @@ def snapshot_tables(tables: Tables, target: str, as_of: datetime = DEFAULT_AS_OF
 
 def run_snapshot_tables(spark: SparkSession, root: str, target: str | None = None,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Back up the folder's tables; without a target, under the session's checkpoint folder."""
+    """Back up the folder's tables and record it in the audit trail, under ``<target>/runs``.
+
+    Without a target, the backup goes under the session's checkpoint folder.
+    """
     if target is None:
         shared = checkpoint_dir(spark)
         if not shared:
             raise ValueError("no target given and no spark.checkpoint.dir to put the backup in")
         target = f"{shared.rstrip('/')}/backups/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
-    return snapshot_tables(Tables(spark, root), target, as_of)
+    manifest = snapshot_tables(Tables(spark, root), target, as_of)
+    return committed(recorded_report(manifest, "CREATE_BACKUP", None, as_of), spark, root, "snapshot_tables",
+                     f"{target.rstrip('/')}/runs")

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from stockade.operators import accounts, alerts, listings, reports, stock
 from stockade.operators.routes import date_range
-from stockade.sources import Tables, exports
+from stockade.sources import Tables, exports, snapshot
 
 
 def test_a_run_is_committed_once(spark, sf0001, scratch):
@@ -81,3 +81,14 @@ def test_reports_are_recorded(spark, sf0001, scratch):
     low = listings.run_low_stock(spark, sf0001, threshold=50, target=scratch, run_id="low").count()
     audit = spark.read.parquet(f"{scratch}/low/security_audit_logs__appended").collect()
     assert [(r["action_type"], json.loads(r["new_values"])) for r in audit] == [("MONITOR_INVENTORY", {"rows": low})]
+
+
+def test_backup_reads_back_unchanged_and_is_recorded_once(spark, sf0001, scratch):
+    manifest = snapshot.run_snapshot_tables(spark, sf0001, scratch).collect()
+    tables = Tables(spark, sf0001)
+    for row in manifest:
+        copy, source = spark.read.parquet(f"{scratch}/{row.backup_id}/{row.table_name}"), tables[row.table_name]
+        assert row.status == "COMPLETED" and row.row_count == copy.count() == source.count()
+        assert copy.exceptAll(source).isEmpty()
+    audit = spark.read.parquet(f"{scratch}/runs/*/security_audit_logs__appended").collect()
+    assert [(r.action_type, r.new_values) for r in audit] == [("CREATE_BACKUP", f'{{"rows":{len(manifest)}}}')]
