@@ -11,8 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BLOCK_BYTES = 1 << 19
+LONG_WORD = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _GROW = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUE = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,14 +49,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each word, taken eight at a time for all words at once; the few long ones are hashed one by one."""
+    size = end - start
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    value, active = mix(size.astype(np.uint64) + _BASE), np.flatnonzero(size <= LONG_WORD)
+    for at in range(0, LONG_WORD, 8):
+        active = active[size[active] > at]
+        if not len(active):
+            break
+        unused = (8 * np.maximum(0, 8 + at - size[active])).astype(np.uint64)
+        value[active] = mix((value[active] ^ (eight[start[active] + at] << unused)) * _BASE)
+    for i in np.flatnonzero(size > LONG_WORD).tolist():
+        value[i] = xxhash.xxh3_64_intdigest(data[start[i] : end[i]])
+    return value
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2^64, at least n of each."""
+    """Powers of the hash base and of its inverse modulo 2^64, at least n of each; only tables of ordinary size are kept."""
     global _powers
-    if len(_powers[0]) < n:
-        n = 1 << max(n, BLOCK_BYTES).bit_length()
-        inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-        _powers = tuple(np.concatenate([[np.uint64(1)], np.full(n - 1, x)]).cumprod(dtype=np.uint64) for x in (_BASE, inverse))
-    return _powers
+    if len(_powers[0]) >= n:
+        return _powers
+    size = max(n, 2 * BLOCK_BYTES)
+    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
+    tables = tuple(np.concatenate([[np.uint64(1)], np.full(size - 1, x)]).cumprod(dtype=np.uint64) for x in (_BASE, inverse))
+    if size == 2 * BLOCK_BYTES:
+        _powers = tables
+    return tables
 
 
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +158,6 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold: np.nd
     before[1:], after[:-1] = kind[:-1], kind[1:]
     start = np.flatnonzero(kind & (~before | edge[:-1]))
     end = np.flatnonzero(kind & (~after | edge[1:])) + 1
-    value = range_hash(prefix_hashes(data), start, end)
+    value = word_hashes(data, start, end)
     text = np.searchsorted(offsets, start, side="right") - 1
     return Words(data, offsets, text, start, end, value)
