@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from stockade.llm.jobs import read
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 START = -1
 NEVER = 1 << 62
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 400_000
 KNOWN_CHARACTERS = 4_000_000
 BLOCK_CHARACTERS = 2_000_000
 
@@ -70,6 +72,12 @@ class Vocabulary:
         return b"".join([self.tokens[i] for i in ids.tolist()])
 
 
+@lru_cache(maxsize=1)
+def vocabulary_of(rank_file: bytes) -> Vocabulary:
+    """A worker's vocabulary, which later tasks use again."""
+    return Vocabulary(rank_file)
+
+
 class PrefixTokens:
     """One piece of text with the last token of each of its byte prefixes."""
 
@@ -88,13 +96,12 @@ class PrefixTokens:
                     break
                 if rank != START:
                     fits.append((last[start], rank))
-            while fits:
-                pair = fits.pop()
-                if pairs[pair] if pair in pairs else self.vocabulary.follows(*pair):
-                    last.append(pair[1])
-                    break
-            else:
+            if not fits:
                 raise ValueError(f"the vocabulary has no token for the byte {data[stop - 1]}")
+            pair = fits.pop()
+            while fits and not (pairs[pair] if pair in pairs else self.vocabulary.follows(*pair)):
+                pair = fits.pop()  # exactly one fits, so the one that is left needs no test
+            last.append(pair[1])
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays."""
@@ -150,14 +157,16 @@ class Encoder:
         found = {}
         for piece in sorted(pieces):
             data, before = piece.encode(), self.current.data
-            shared = next((i for i, (a, b) in enumerate(zip(data, before)) if a != b), min(len(data), len(before)))
+            shared, most = 0, min(len(data), len(before))
+            while shared < most and data[shared] == before[shared]:
+                shared += 1
             self.current.cut(shared)
             self.current.append(data[shared:])
-            found[piece] = np.array(self.current.ids(), "<u4").tobytes()
+            found[piece] = array("I", self.current.ids()).tobytes()
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        """The ids of each text as unsigned 32-bit numbers."""
         split = [self.pieces(text) for text in texts]
         new = set().union(*split) - self.known.keys()
         self.known |= self.learn(new)
@@ -178,7 +187,7 @@ def encode_documents(documents: DataFrame, rank_file: bytes, *keep: str | Column
     rows = documents.select(*keep, F.col("text").alias("__text"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(shared.value), split)
+        encoder = Encoder(vocabulary_of(shared.value), split)
         for batch in batches:
             texts, first = batch.column(batch.num_columns - 1), 0
             ends = pc.cumulative_sum(pc.fill_null(pc.utf8_length(texts), 0).cast("int64")).to_numpy()
@@ -186,7 +195,7 @@ def encode_documents(documents: DataFrame, rank_file: bytes, *keep: str | Column
                 last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + BLOCK_CHARACTERS)))
                 found = encoder.encode([text or "" for text in texts.slice(first, last - first).to_pylist()])
                 places = np.cumsum([0, *map(len, found)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                ids = pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
                 first = last
 
@@ -199,7 +208,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, ids: str = "token_ids
     rows = encoded.withColumn("__ids", F.col(ids))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        vocabulary = vocabulary_of(shared.value)
         for batch in batches:
             texts = [None if row.values is None else vocabulary.decode(row.values.to_numpy()) for row in batch.column(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], [*batch.schema.names[:-1], name])
