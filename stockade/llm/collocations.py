@@ -4,9 +4,9 @@ Every word starts one window of as many words as the longest phrase; where a pie
 padded with nulls. Only those windows are counted. A phrase is a prefix of the windows that start where it occurs, so
 ROLLUP over the window's columns sums the counts of all shorter phrases, and its totals are the numbers of words.
 
-Most windows hold rare pairs of words and could never matter. A first pass adds up hashed counts of words and pairs in
-a table of fixed size; a window ends before a pair whose bucket stays below the least count. Pairs that share a bucket
-can only keep each other, so no frequent phrase is lost, and what is broadcast never grows.
+Most windows hold rare pairs of words and could never matter. First passes add up hashed counts of words and pairs, and
+then of triples of such pairs, in tables of fixed size; a window ends before a run whose bucket stays below the least
+count. Runs that share a bucket can only keep each other, so no frequent phrase is lost, and what is broadcast never grows.
 """
 
 from __future__ import annotations
@@ -29,16 +29,21 @@ NO_LANGUAGE = "und"
 #: Buckets of the hashed counts are 2^27 bits; they are added up in parts of 2^16.
 BUCKET_BITS = 27
 PART_BITS = 16
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 21
 #: Sentence marks and line breaks end a piece; words are what spaces and tabs leave of it.
 PIECE_END = ~byte_class([(ord(c), ord(c)) for c in ".,;:!?"] + [(0x0A, 0x0D)])
 WORD = byte_class([(0x20, 0x20), (0x09, 0x0D)] + [(ord(c), ord(c)) for c in ".,;:!?"])
 
 
-def read_words(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts: the words, the language number of each, its bucket, and the bucket of its pair with the next word.
+def shifted(values: np.ndarray, by: int, fill: int | bool) -> np.ndarray:
+    """The value `by` places further on, for every place."""
+    return np.append(values[by:], np.full(min(by, len(values)), fill, values.dtype))
 
-    A bucket is -1 where the next word belongs to another piece.
+
+def read_words(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """Blocks of whole texts: the words, the language number of each, and whether the next word belongs to the same piece.
+
+    Word hashes depend on the language too.
     """
     languages = batch["lang"].dictionary_encode()
     seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in languages.dictionary.to_pylist()], np.uint64)
@@ -47,76 +52,89 @@ def read_words(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.nd
     for low, high in blocks(offsets, TEXT_BYTES):
         found = words(data[: offsets[high]], offsets[low : high + 1], WORD, lower_ascii())
         piece = np.cumsum(PIECE_END[found.data])[found.start] if len(found.start) else found.start
-        together = (piece[1:] == piece[:-1]) & (found.text[1:] == found.text[:-1])
         language = number[low:high][found.text]
-        own = found.hash ^ seeds[language]
-        shift = np.uint64(64 - BUCKET_BITS)
-        pair = np.full(len(own), -1)
-        if len(own):
-            pair[:-1] = np.where(together, (mix(own[:-1] * np.uint64(3) + found.hash[1:]) >> shift).astype(np.int64), -1)
-        yield found, language, (mix(own) >> shift).astype(np.int64), pair
-
-
-def hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(part, places, counts) of the words and pairs of each block of texts; a count is at most 255."""
-    for batch in batches:
-        for _, _, word, pair in read_words(batch):
-            bucket, n = np.unique(np.concatenate([word, pair[pair >= 0]]), return_counts=True)
-            parts, first = np.unique(bucket >> PART_BITS, return_index=True)
-            ends = np.append(first, len(bucket))
-            places, counts = (bucket & ((1 << PART_BITS) - 1)).astype("<u2"), np.minimum(n, 255).astype(np.uint8)
-            cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), cut(places), cut(counts)], ["part", "places", "counts"])
-
-
-def frequent_buckets(texts: DataFrame, least: int) -> dict[int, np.ndarray]:
-    """For each part of the hashed counts, a bit for each bucket: whether its words and pairs reach `least` together.
-
-    Counts were cut off at 255, so a higher `least` is lowered to that, which only keeps more.
+        found.hash = mix(found.hash ^ seeds[language])
+        yield found, language, (shifted(piece, 1, -1) == piece) & (shifted(found.text, 1, -1) == found.text)
+
+
+def open_runs(found: Words, goes_on: np.ndarray, tables: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size up to `longest`: whether the run from each word may be frequent, as far as tables tell, and its bucket."""
+    value, before = found.hash, np.ones(len(found.hash), bool)
+    for size in range(1, longest + 1):
+        if size > 1:
+            value = mix(value * np.uint64(3) + shifted(found.hash, size - 1, 0))
+            before = before & shifted(before, 1, False) & goes_on
+        bucket = (value >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        if (known := max(0, size - 2)) < len(tables):
+            before = before & (tables[known][bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1).astype(bool)
+        yield before, bucket
+
+
+def unpacked(parts: dict[int, bytes]) -> np.ndarray:
+    """One bit for each bucket."""
+    bits = np.zeros(1 << (BUCKET_BITS - 3), np.uint8)
+    for part, own in parts.items():
+        bits[part << (PART_BITS - 3) : (part + 1) << (PART_BITS - 3)] = np.frombuffer(own, np.uint8)
+    return bits
+
+
+def frequent_buckets(texts: DataFrame, least: int, known: list[dict[int, bytes]]) -> dict[int, bytes]:
+    """For each part of a table of hashed counts, a bit for each bucket: whether its runs reach `least` together.
+
+    The first table is for words and pairs, the next for the triples that it leaves. A block of texts adds at most 255
+    to a bucket, so a higher `least` is lowered to that, which only keeps more.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [unpacked(parts) for parts in shared.value]
+        for batch in batches:
+            for found, _, goes_on in read_words(batch):
+                runs = list(open_runs(found, goes_on, tables, len(tables) + 2))[-2 if not tables else -1 :]
+                bucket, n = np.unique(np.concatenate([bucket[may] for may, bucket in runs]), return_counts=True)
+                parts, first = np.unique(bucket >> PART_BITS, return_index=True)
+                ends = np.append(first, len(bucket))
+                places, counts = (bucket & ((1 << PART_BITS) - 1)).astype("<u2"), np.minimum(n, 255).astype(np.uint8)
+                cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), cut(places), cut(counts)], ["part", "places", "counts"])
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, places, counts in zip(*(batch[c].to_pylist() for c in ("part", "places", "counts")), strict=True):
-                if part not in total:
-                    total[part] = np.zeros(1 << PART_BITS, np.uint16)
+                own = total.setdefault(part, np.zeros(1 << PART_BITS, np.uint8))
                 at = np.frombuffer(places, "<u2")
-                total[part][at] = np.minimum(total[part][at] + np.frombuffer(counts, np.uint8), 255)
+                own[at] = np.minimum(own[at].astype(np.uint16) + np.frombuffer(counts, np.uint8), 255)
         bits = [np.packbits(x >= min(least, 255)).tobytes() for x in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(bits, pa.binary())], ["part", "bits"])
 
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (texts.mapInArrow(hashed_counts, "part int, places binary, counts binary").repartition(partitions, "part")
+    found = (texts.mapInArrow(count, "part int, places binary, counts binary").repartition(partitions, "part")
              .mapInArrow(add, "part int, bits binary").collect())
-    return {r["part"]: np.frombuffer(r["bits"], np.uint8) for r in found}
+    return {r["part"]: bytes(r["bits"]) for r in found}
 
 
 def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, w1, w2, ..., n): how often each padded window starts, counted within blocks of texts.
 
-    A window ends early where the next pair cannot be frequent, and a word that cannot be frequent leaves it empty.
+    A window ends early where the next run cannot be frequent, and a word that cannot be frequent leaves it empty.
     """
     names = [f"w{i + 1}" for i in range(longest)]
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_buckets(texts, least))
+    known: list[dict[int, bytes]] = []
+    for _ in range(2):
+        known.append(frequent_buckets(texts, least, known))
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << (BUCKET_BITS - 3), np.uint8)
-        for part, own in shared.value.items():
-            bits[part << (PART_BITS - 3) : (part + 1) << (PART_BITS - 3)] = own
-        frequent = lambda bucket: (bits[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1).astype(bool)
+        tables = [unpacked(parts) for parts in shared.value]
         for batch in batches:
             languages = batch["lang"].dictionary_encode().dictionary
-            for found, language, word, pair in read_words(batch):
-                size = found.end - found.start
-                inside = WORD[found.data]
-                text = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int64)), pa.py_buffer(found.data[inside])])
+            for found, language, goes_on in read_words(batch):
+                ends = np.append(0, np.cumsum(found.end - found.start)).astype(np.int64)
+                text = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(found.data[WORD[found.data]])])
                 coded = text.dictionary_encode()
                 number = coded.indices.to_numpy().astype(np.int64)
-                goes_on = (pair >= 0) & frequent(np.maximum(pair, 0))
-                columns, open_ = [np.where(frequent(word), number, -1)], frequent(word)
-                for i in range(1, longest):
-                    open_ = open_ & np.append(goes_on[i - 1 :], np.zeros(min(i - 1, len(open_)), bool))
-                    columns.append(np.where(open_, np.append(number[i:], np.full(min(i, len(open_)), -1)), -1))
+                columns = [np.where(may, shifted(number, i, -1), -1) for i, (may, _) in enumerate(open_runs(found, goes_on, tables, longest))]
                 counted = pa.table([language, *columns], ["lang", *names]).group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")])
                 taken = [coded.dictionary.cast(pa.large_string()).take(pa.array(x, mask=x < 0)) for x in (counted[c].to_numpy() for c in names)]
                 yield pa.RecordBatch.from_arrays([languages.take(counted["lang"].combine_chunks()), *[x.cast(pa.string()) for x in taken], counted["count_all"].combine_chunks()], ["lang", *names, "n"])
@@ -127,7 +145,7 @@ def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
 def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, size, phrase, words, f) of each phrase that occurs `least` times or more; size 0 has the number of all words."""
     names = [f"w{i + 1}" for i in range(longest)]
-    windows = longest_windows(texts, longest, least)
+    windows = longest_windows(texts, longest, least).groupBy("lang", *names).agg(F.sum("n").alias("n"))
     summed = texts.sparkSession.sql(
         f"""SELECT lang, {', '.join(names)}, {longest} - CAST(log2(grouping_id() + 1) AS INT) AS size, SUM(n) AS f
             FROM {{windows}} GROUP BY lang, ROLLUP({', '.join(names)})""", windows=windows)

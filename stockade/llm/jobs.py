@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from stockade.session import ensure_checkpoint_dir
 
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = 1_000
+BATCH_BYTES = 8 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,6 +25,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Let Python workers of this session get texts in batches of bounded size, so that long texts take little memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def if_small(df: DataFrame, values: Column | None = None, most: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast when it holds few enough short values; otherwise joins shuffle.
 

@@ -146,11 +146,11 @@ def pack(cuts: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAND_
     stand alone. The work of an island is bounded by `island_pieces`; the number of islands grows with the table.
     """
     keep = cuts.columns
-    rows = stored(cuts.withColumn("draw", F.monotonically_increasing_id()))
-    full = rows.filter(F.col("length") == capacity).select(*keep, (-1 - F.col("draw")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    rows = stored(cuts.withColumn("__draw", F.monotonically_increasing_id()))
+    full = rows.filter(F.col("length") == capacity).select(*keep, (-1 - F.col("__draw")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     open_rows = rows.filter(F.col("length") < capacity)
     islands = max(1, -(-open_rows.count() // island_pieces))
-    state = open_rows.withColumn("island", F.pmod(F.xxhash64("draw"), F.lit(islands)).cast("int")).withColumn("group", F.lit(-1).cast("long"))
+    state = open_rows.withColumn("__island", F.pmod(F.xxhash64("__draw"), F.lit(islands)).cast("int")).withColumn("__group", F.lit(-1).cast("long"))
     migrants = None
     for epoch in range(epochs):
         last = epoch == epochs - 1
@@ -158,23 +158,23 @@ def pack(cuts: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAND_
         def evolve(own: pd.DataFrame, arrived: pd.DataFrame | None = None, epoch: int = epoch) -> pd.DataFrame:
             if own.empty:
                 return own
-            own = own.sort_values("draw", ignore_index=True)
+            own = own.sort_values("__draw", ignore_index=True)
             lengths = own["length"].to_numpy()
-            island = Island(lengths, capacity, int(own["island"].iloc[0]) * 31 + epoch)
-            started = [] if epoch == 0 else [own["group"].to_numpy().copy()]
+            island = Island(lengths, capacity, int(own["__island"].iloc[0]) * 31 + epoch)
+            started = [] if epoch == 0 else [own["__group"].to_numpy().copy()]
             if arrived is not None and len(arrived):
                 started.append(island.rebuilt([tuple(x) for x in arrived["lengths"]]))
-            return own.assign(group=island.evolve(started, generations, population))
+            return own.assign(__group=island.evolve(started, generations, population))
 
-        groups = state.groupBy("island")
+        groups = state.groupBy("__island")
         state = stored(groups.applyInPandas(lambda own: evolve(own), state.schema) if migrants is None
-                       else groups.cogroup(migrants.groupBy("island")).applyInPandas(lambda own, arrived: evolve(own, arrived), state.schema))
+                       else groups.cogroup(migrants.groupBy("__island")).applyInPandas(lambda own, arrived: evolve(own, arrived), state.schema))
         if not last and islands > 1:
-            filled = state.groupBy("island", "group").agg(F.sort_array(F.collect_list("length")).alias("lengths"), F.sum("length").alias("fill"), F.count("*").alias("n"))
-            exact = filled.filter((F.col("n") > 1) & (F.col("fill") == capacity) & (F.pmod(F.xxhash64("group"), F.lit(max(1, island_pieces // 4 // MIGRANTS))) == 0))
-            migrants = exact.select(F.pmod(F.col("island") + 1, F.lit(islands)).cast("int").alias("island"), "lengths")
-    before = "sum(length) over (partition by island, `group` order by draw rows between unbounded preceding and 1 preceding)"
-    packed = state.select(*keep, (F.col("island").cast("long") * (1 << 32) + F.col("group")).alias("sequence_id"), F.expr(f"coalesce({before}, 0L)").alias("offset"))
+            filled = state.groupBy("__island", "__group").agg(F.sort_array(F.collect_list("length")).alias("lengths"), F.sum("length").alias("fill"), F.count("*").alias("n"))
+            exact = filled.filter((F.col("n") > 1) & (F.col("fill") == capacity) & (F.pmod(F.xxhash64("__group"), F.lit(max(1, island_pieces // 4 // MIGRANTS))) == 0))
+            migrants = exact.select(F.pmod(F.col("__island") + 1, F.lit(islands)).cast("int").alias("__island"), "lengths")
+    before = "sum(length) over (partition by __island, __group order by __draw rows between unbounded preceding and 1 preceding)"
+    packed = state.select(*keep, (F.col("__island").cast("long") * (1 << 32) + F.col("__group")).alias("sequence_id"), F.expr(f"coalesce({before}, 0L)").alias("offset"))
     return packed.unionByName(full)
 
 

@@ -218,12 +218,12 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, sample_texts: in
     """
     parts = repeated_parts(documents, length, sample_texts)
     keep = [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
-    rows = documents.select(*keep, F.xxhash64("text").alias("__key")).join(if_small(parts.withColumnRenamed("key", "__key"), F.size("parts")), "__key", "left").drop("__key")
+    rows = documents.select(*keep, F.xxhash64("text").alias("__key")).join(if_small(parts.toDF("__key", "__parts"), F.size("__parts")), "__key", "left").drop("__key")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, cuts in zip(batch["text"], batch["parts"], strict=True):
+            for text, cuts in zip(batch["text"], batch["__parts"], strict=True):
                 text = text.as_py()
                 raw, cuts = (text or "").encode("utf-8", "surrogatepass"), cuts.as_py() or []
                 rest = b"".join(raw[a:b] for a, b in zip([0, *cuts[1::2]], [*cuts[::2], len(raw)], strict=True)) if cuts else raw
@@ -233,7 +233,7 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, sample_texts: in
             new = [pa.array([c[i] for c in counts], pa.int64() if i < 3 else pa.string()) for i in range(4)]
             yield pa.RecordBatch.from_arrays([*columns.values(), *new], [*columns, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    schema = rows.drop("parts").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
+    schema = rows.drop("__parts").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
     return rows.mapInArrow(each, schema)
 
 

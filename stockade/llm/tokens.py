@@ -29,20 +29,20 @@ class WordTokenizer:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {}
+        self.stems: dict[str, bytes | None] = {}
         self.bytes = printable_bytes()
 
     def _whole(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _letters(self, word: str) -> bytes:
-        """Ids of a word of letters only."""
+    def _letters(self, word: str) -> bytes | None:
+        """Ids of a word of letters only; none if normalising leaves marks, which belong to what follows the word."""
         if word.isascii():
             shown = word.lower()
         else:
             word = self.tokenizer.normalizer.normalize_str(word)
             if not word.isalpha() or not unicodedata.is_normalized("NFC", word):
-                return self._whole(word)
+                return None
             shown = "".join([self.bytes[b] for b in word.encode()])
         return np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
 
@@ -50,9 +50,11 @@ class WordTokenizer:
         stem = part.rstrip(TAIL)
         if not stem.isalpha():
             return self._whole(part)
-        ids = self.stems.get(stem)
+        if stem not in self.stems:
+            self.stems[stem] = self._letters(stem)
+        ids = self.stems[stem]
         if ids is None:
-            ids = self.stems[stem] = self._letters(stem)
+            return self._whole(part)
         if len(stem) == len(part):
             return ids
         tail = part[len(stem) :]

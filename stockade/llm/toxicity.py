@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stockade.llm.jobs import in_fold, labelled_sample, read
 from stockade.llm.text import Words, blocks, byte_class, lower_ascii, mix, utf8_buffer, words
@@ -115,16 +116,22 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column, rows: int = T
     return Model(fitted["feature"].to_numpy()[:-1], fitted["weight"].to_numpy()[:-1], float(fitted["weight"].iloc[-1]))
 
 
-def score_documents(documents: DataFrame, model: Model, *keep: str | Column) -> DataFrame:
-    """The columns `keep` and a score from 0 to 1 for every document; a null text scores as an empty one."""
-    rows = documents.select(*keep, F.col("text").alias("__text"))
+def score_documents(documents: DataFrame, model: Model, *keep: str | Column, name: str = "score") -> DataFrame:
+    """The columns `keep` and, as `name`, a score from 0 to 1 for every document.
+
+    A null text scores as an empty one, repeated rows score alike and an empty table gives no rows. `name` must differ
+    from the kept columns.
+    """
+    rows = documents.select(*keep) if "text" in [c for c in keep if isinstance(c, str)] else documents.select(*keep, F.col("text").alias("__text"))
+    text = "text" if "text" in rows.columns else "__text"
+    left = [c for c in rows.columns if c != "__text"]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shared.value.score(batch["__text"]))], [*batch.schema.names[:-1], "score"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in left], pa.array(shared.value.score(batch[text]))], [*left, name])
 
-    return rows.mapInArrow(each, rows.drop("__text").schema.add("score", "double"))
+    return rows.mapInArrow(each, StructType([*rows.select(*left).schema.fields, StructField(name, DoubleType())]))
 
 
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
