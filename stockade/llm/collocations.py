@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockade.llm.jobs import read, stored
+from stockade.llm.jobs import read, stored, tidy
 from stockade.llm.text import Words, blocks, byte_class, lower_ascii, mix, utf8_buffer, words
 
 LONGEST = 5
@@ -86,6 +86,7 @@ def frequent_buckets(texts: DataFrame, least: int, known: list[dict[int, bytes]]
     """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [unpacked(parts) for parts in shared.value]
         for batch in batches:
@@ -98,6 +99,7 @@ def frequent_buckets(texts: DataFrame, least: int, known: list[dict[int, bytes]]
                 cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), cut(places), cut(counts)], ["part", "places", "counts"])
 
+    @tidy
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -125,6 +127,7 @@ def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
         known.append(frequent_buckets(texts, least, known))
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [unpacked(parts) for parts in shared.value]
         for batch in batches:

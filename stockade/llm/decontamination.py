@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockade.llm.jobs import read, stored
+from stockade.llm.jobs import read, stored, tidy
 
 WINDOW = 10
 AUTOMATON_BYTES = 32 << 20
@@ -80,6 +80,7 @@ def scan(documents: DataFrame, items: list[tuple[str, str]], size: int) -> DataF
     """Add the occurrences of the items' windows to the column `hits`."""
     shared = documents.sparkSession.sparkContext.broadcast(items)
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_automaton(shared.value, size)
         for batch in batches:
@@ -107,6 +108,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
         found = scan(found, [(r["item"], r["text"]) for r in own.toLocalIterator()], size)
         found = found if parts == 1 else stored(found)
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []

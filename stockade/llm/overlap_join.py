@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockade.llm.components import components
-from stockade.llm.jobs import if_small, read, stored
+from stockade.llm.jobs import if_small, read, stored, tidy
 from stockade.llm.text import NON_SPACE, blocks, lower_ascii, utf8_buffer, words
 
 WORDS = 4
@@ -64,6 +64,7 @@ def common_grams(texts: DataFrame, size: int, rows: int) -> tuple[np.ndarray, np
     """
     share = rows / max(rows, texts.count())
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(gram_sets(batch["text"], size))
@@ -81,6 +82,7 @@ def signatures(documents: DataFrame, size: int, percent: int, rows: int) -> Data
     """(doc_id, text_key, key, n, parity, rare): hashes of the text and of its n-gram set, the set's size and parity, and its rarest n-grams."""
     shared = documents.sparkSession.sparkContext.broadcast(common_grams(documents.select("text"), size, rows))
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, often = shared.value
         for batch in batches:
@@ -117,6 +119,7 @@ def may_link(one: str, other: str, percent: int) -> Column:
 
 def close_enough(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of keys without those whose parities differ too much for a link; none that links is left out."""
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             apart = [least_difference(a.as_py(), b.as_py()) for a, b in zip(batch["parity_a"], batch["parity_b"], strict=True)]
@@ -135,6 +138,7 @@ def overlapping(pairs: DataFrame, documents: DataFrame, rows: DataFrame, size: i
     chosen = stored(rows.select("key", "text_key").join(needed, "key", "left_semi").groupBy("key").agg(F.min("text_key").alias("text_key")))
     texts = stored(documents.select("text", F.xxhash64("text").alias("text_key")).join(if_small(chosen), "text_key").dropDuplicates(["key"]).select("key", "text"))
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []

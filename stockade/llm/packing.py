@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockade.llm.jobs import read, stored
+from stockade.llm.jobs import read, stored, tidy
 from stockade.llm.tokens import WordTokenizer
 
 CAPACITY = 2048
@@ -41,6 +41,7 @@ def pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> D
     """The pieces of every document, each document followed by an end token with id 0; a null text is only that token."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(shared.value)
         if key not in _tokenizers:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockade.llm.jobs import if_small, read, stored
+from stockade.llm.jobs import if_small, read, stored, tidy
 from stockade.llm.text import blocks, prefix_hashes, range_hash, utf8_buffer
 
 LENGTH = 200
@@ -66,6 +66,7 @@ def sampled_tokens(texts: DataFrame, length: int, rows: int) -> np.ndarray:
     """Sorted leading tokens of about `rows` texts."""
     share = rows / max(rows, texts.count())
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_buffer(batch["text"])
@@ -82,6 +83,7 @@ def suffixes(texts: DataFrame, length: int, buckets: int, tokens: np.ndarray) ->
     value, often = np.unique(tokens, return_counts=True)
     shared = texts.sparkSession.sparkContext.broadcast((splitters, value[(often > 3) & (often * buckets > len(tokens) * FINER // 4)]))
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitters, frequent = shared.value
         for batch in batches:
@@ -97,6 +99,7 @@ def suffixes(texts: DataFrame, length: int, buckets: int, tokens: np.ndarray) ->
     return texts.mapInArrow(each, "bucket long, across boolean, token long, whole long, key long, place long")
 
 
+@tidy
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort whole buckets and tell runs that are repeated from runs that others may share strings with."""
     if not (seen := list(batches)):
@@ -127,6 +130,7 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def run_strings(texts: DataFrame, length: int) -> DataFrame:
     """(key, place, token, kind, strings) with the hashes of all strings of the listed runs."""
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, listed in zip(batch["key"].to_pylist(), batch["text"], batch["listed"].to_pylist(), strict=True):
@@ -143,6 +147,7 @@ def run_strings(texts: DataFrame, length: int) -> DataFrame:
 STRINGS = pa.schema([("key", pa.int64()), ("place", pa.int64()), ("token", pa.int64()), ("kind", pa.int32()), ("strings", pa.list_(pa.int64()))])
 
 
+@tidy
 def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The starts whose string occurs in another run of the same task, as places."""
     if not (seen := list(batches)):
@@ -164,6 +169,7 @@ def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(table["key"].to_numpy()[row[first]]), pa.array((place[row[first]] // 1024 + inside[first]) * 1024 + count)], ["key", "place"])
 
 
+@tidy
 def listed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The starts of each run whose string is in the list `shared`, as places."""
     for batch in batches:
@@ -193,6 +199,7 @@ def repeated_parts(documents: DataFrame, length: int, sample_texts: int) -> Data
     lists = twice.join(slices, "token").groupBy("token", F.pmod("string", "slices").alias("slice")).agg(F.collect_list("string").alias("shared"))
     wide = across.join(lists, "token").mapInArrow(listed_strings, "key long, place long")
 
+    @tidy
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
@@ -220,6 +227,7 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, sample_texts: in
     keep = [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
     rows = documents.select(*keep, F.xxhash64("text").alias("__key")).join(if_small(parts.toDF("__key", "__parts"), F.size("__parts")), "__key", "left").drop("__key")
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []

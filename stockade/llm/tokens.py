@@ -7,7 +7,7 @@ import unicodedata
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 #: ASCII punctuation that forms one piece of its own after a word; an apostrophe can start a contraction instead
 TAIL = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from stockade.llm.jobs import in_fold, labelled_sample, read
+from stockade.llm.jobs import in_fold, labelled_sample, read, tidy
 from stockade.llm.text import Words, blocks, byte_class, lower_ascii, mix, utf8_buffer, words
 
 THRESHOLD = 0.3
@@ -98,6 +98,7 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column, rows: int = T
 
     Without any label the model gives 0.5 to every text.
     """
+    @tidy
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, marks = [], []
         for batch in batches:
@@ -127,6 +128,7 @@ def score_documents(documents: DataFrame, model: Model, *keep: str | Column, nam
     left = [c for c in rows.columns if c != "__text"]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in left], pa.array(shared.value.score(batch[text]))], [*left, name])
