@@ -42,8 +42,8 @@ def check_access(requests: DataFrame, users: DataFrame) -> Outcome:
 
 def run_check_access(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(check_access(t.access_requests, t.m_user), spark, root, "check_access", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(check_access(t.access_requests, t.m_user), t, "check_access", target, run_id)
 
 
 CHECK_ACCESS_SQL = """

@@ -85,7 +85,8 @@ def ingest_users(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcom
 
 def run_ingest_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(ingest_users(Tables(spark, root).m_user, as_of), spark, root, "ingest_users", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_users(t.m_user, as_of), t, "ingest_users", target, run_id)
 
 
 INGEST_USERS_SQL = """
@@ -117,7 +118,8 @@ def ingest_users_audited(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF,
 
 def run_ingest_users_audited(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(ingest_users_audited(Tables(spark, root).m_user, as_of), spark, root, "ingest_users_audited", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_users_audited(t.m_user, as_of), t, "ingest_users_audited", target, run_id)
 
 
 def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcome:
@@ -134,8 +136,10 @@ def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outc
     # A string element that holds JSON text is no object. Only arrays with a string that may start with a brace are
     # read by position, which parses the whole array again for each element.
     texts = F.when(F.col("new_values").rlike(r'"\s*[\\{]'), F.col("new_values"))
-    elems = batches.where(valid).select(
-        "audit_id", texts.alias("texts"), F.posexplode(F.from_json("new_values", "array<string>")).alias("pos", "element"))
+    # Checkpointed, or the checks of an array would run again for each of its elements.
+    ensure_checkpoint_dir(audit.sparkSession)
+    elems = batches.where(valid).select("audit_id", "new_values", texts.alias("texts")).checkpoint().select(
+        "audit_id", "texts", F.posexplode(F.from_json("new_values", "array<string>")).alias("pos", "element"))
 
     def field(key: str) -> Column:
         by_position = F.expr(f"get_json_object(texts, concat('$[', pos, '].{key}'))")
@@ -149,12 +153,12 @@ def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outc
                           (F.char_length("name") > NAME_LIMIT, "NAME_TOO_LONG"),
                           (F.char_length("status") > 20, "STATUS_TOO_LONG"))
     rows = parsed.select("audit_id", "pos", "name", "status", reason.isNull().alias("accepted"),
-                         reason.alias("reason"), "element").unionByName(bad)
+                         reason.alias("reason"), "element").unionByName(bad).checkpoint()
     result = rows.drop("element")
     good = rows.where("accepted")
     accounts = good.select("name", "status", ts_lit(as_of).alias("last_login_at"), ts_lit(as_of).alias("created_at"))
     inserted = audit_rows(good, action_type="BATCH_INSERT", table_name="m_user", record_id=None, at=as_of,
-                          order=F.col("audit_id") * 100000 + F.col("pos"), new_values=F.col("element"))
+                          order=F.struct("audit_id", "pos"), new_values=F.col("element"))
     errors = rows.where(~F.col("accepted")).select(
         F.lit("ingest_users_json").alias("source"), F.col("audit_id").alias("key"), "pos",
         F.col("reason").alias("message"), ts_lit(as_of).alias("created_at"))
@@ -166,7 +170,8 @@ def ingest_users_json(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outc
 
 def run_ingest_users_json(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(ingest_users_json(Tables(spark, root).security_audit_logs, as_of), spark, root, "ingest_users_json", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_users_json(t.security_audit_logs, as_of), t, "ingest_users_json", target, run_id)
 
 
 INGEST_USERS_JSON_SQL = """
@@ -209,8 +214,8 @@ def ingest_cleared_users(users: DataFrame, levels: DataFrame, as_of: datetime =
 
 def run_ingest_cleared_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(ingest_cleared_users(t.m_user, t.security_levels, as_of), spark, root, "ingest_cleared_users", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_cleared_users(t.m_user, t.security_levels, as_of), t, "ingest_cleared_users", target, run_id)
 
 
 INGEST_CLEARED_USERS_SQL = """
@@ -278,7 +283,8 @@ def ingest_staff(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcom
 
 def run_ingest_staff(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(ingest_staff(Tables(spark, root).m_user, as_of), spark, root, "ingest_staff", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_staff(t.m_user, as_of), t, "ingest_staff", target, run_id)
 
 
 # ---------------------------------------------------------------- account changes
@@ -322,8 +328,8 @@ def change_user_status(audit: DataFrame, users: DataFrame, as_of: datetime = DEF
 
 def run_change_user_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(change_user_status(t.security_audit_logs, t.m_user, as_of), spark, root, "change_user_status", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(change_user_status(t.security_audit_logs, t.m_user, as_of), t, "change_user_status", target, run_id)
 
 
 CHANGE_USER_STATUS_SQL = """
@@ -357,7 +363,8 @@ def bulk_change_status(users: DataFrame, old_status: str = "inactive", new_statu
 def run_bulk_change_status(spark: SparkSession, root: str, old_status: str = "inactive",
                            new_status: str = "suspended", target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(bulk_change_status(Tables(spark, root).m_user, old_status, new_status), spark, root, "bulk_change_status", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(bulk_change_status(t.m_user, old_status, new_status), t, "bulk_change_status", target, run_id)
 
 
 BULK_CHANGE_STATUS_SQL = """
@@ -390,8 +397,8 @@ def soft_delete_users(audit: DataFrame, users: DataFrame, as_of: datetime = DEFA
 
 def run_soft_delete_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(soft_delete_users(t.security_audit_logs, t.m_user, as_of), spark, root, "soft_delete_users", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(soft_delete_users(t.security_audit_logs, t.m_user, as_of), t, "soft_delete_users", target, run_id)
 
 
 SOFT_DELETE_USERS_SQL = """
@@ -411,7 +418,8 @@ def cap_clearance(users: DataFrame, cap: int = 1) -> Outcome:
 
 def run_cap_clearance(spark: SparkSession, root: str, cap: int = 1, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(cap_clearance(Tables(spark, root).m_user, cap), spark, root, "cap_clearance", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(cap_clearance(t.m_user, cap), t, "cap_clearance", target, run_id)
 
 
 CAP_CLEARANCE_SQL = """
@@ -433,7 +441,8 @@ def touch_inactive_users(users: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> O
 
 def run_touch_inactive_users(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(touch_inactive_users(Tables(spark, root).m_user, as_of), spark, root, "touch_inactive_users", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(touch_inactive_users(t.m_user, as_of), t, "touch_inactive_users", target, run_id)
 
 
 TOUCH_INACTIVE_USERS_SQL = """
@@ -471,8 +480,8 @@ def replay_account_changes(audit: DataFrame, users: DataFrame) -> Outcome:
 
 def run_replay_account_changes(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(replay_account_changes(t.security_audit_logs, t.m_user), spark, root, "replay_account_changes", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(replay_account_changes(t.security_audit_logs, t.m_user), t, "replay_account_changes", target, run_id)
 
 
 REPLAY_ACCOUNT_CHANGES_SQL = """

@@ -47,8 +47,8 @@ def create_alerts(requests: DataFrame, materials: DataFrame, as_of: datetime = D
 
 def run_create_alerts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(create_alerts(t.alert_requests, t.logistics_materials, as_of), spark, root, "create_alerts", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(create_alerts(t.alert_requests, t.logistics_materials, as_of), t, "create_alerts", target, run_id)
 
 
 CREATE_ALERTS_SQL = """

@@ -155,4 +155,5 @@ def allocate_stock(tables: Tables, as_of: datetime = DEFAULT_AS_OF, requests: Da
 
 def run_allocate_stock(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(allocate_stock(Tables(spark, root), as_of), spark, root, "allocate_stock", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(allocate_stock(t, as_of), t, "allocate_stock", target, run_id)

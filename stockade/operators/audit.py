@@ -53,7 +53,7 @@ def audit_rows(df: DataFrame, *, action_type: str | Column, table_name: str | Co
         F.lit(None).cast("string").alias("session_id"),
         as_col(security_level, "string").alias("security_level"),
         stamp.cast("timestamp_ntz").alias("timestamp"),
-        order.cast("long").alias("_order"),
+        order.alias("_order"),
     )
 
 

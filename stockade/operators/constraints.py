@@ -112,22 +112,26 @@ def quarantine(table: str, tables: Tables) -> Outcome:
 
 def run_quarantine_users(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(quarantine("m_user", Tables(spark, root)), spark, root, "quarantine_users", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(quarantine("m_user", t), t, "quarantine_users", target, run_id)
 
 
 def run_quarantine_materials(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(quarantine("logistics_materials", Tables(spark, root)), spark, root, "quarantine_materials", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(quarantine("logistics_materials", t), t, "quarantine_materials", target, run_id)
 
 
 def run_quarantine_orders(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(quarantine("transportation_orders", Tables(spark, root)), spark, root, "quarantine_orders", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(quarantine("transportation_orders", t), t, "quarantine_orders", target, run_id)
 
 
 def run_quarantine_incidents(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(quarantine("emergency_incidents", Tables(spark, root)), spark, root, "quarantine_incidents", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(quarantine("emergency_incidents", t), t, "quarantine_incidents", target, run_id)
 
 
 def constraint_violations(tables: Tables) -> DataFrame:

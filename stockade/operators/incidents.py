@@ -41,8 +41,8 @@ def ingest_incidents(reports: DataFrame, users: DataFrame, as_of: datetime = DEF
 
 def run_ingest_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(ingest_incidents(t.emergency_incidents, t.m_user, as_of), spark, root, "ingest_incidents", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_incidents(t.emergency_incidents, t.m_user, as_of), t, "ingest_incidents", target, run_id)
 
 
 INGEST_INCIDENTS_SQL = """
@@ -89,8 +89,8 @@ def ingest_graded_incidents(reports: DataFrame, levels: DataFrame, as_of: dateti
 
 def run_ingest_graded_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(ingest_graded_incidents(t.emergency_incidents, t.security_levels, as_of), spark, root, "ingest_graded_incidents", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_graded_incidents(t.emergency_incidents, t.security_levels, as_of), t, "ingest_graded_incidents", target, run_id)
 
 
 INGEST_GRADED_INCIDENTS_SQL = """
@@ -172,8 +172,8 @@ def escalate_incidents(audit: DataFrame, incidents: DataFrame, as_of: datetime =
 
 def run_escalate_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(escalate_incidents(t.security_audit_logs, t.emergency_incidents, as_of), spark, root, "escalate_incidents", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(escalate_incidents(t.security_audit_logs, t.emergency_incidents, as_of), t, "escalate_incidents", target, run_id)
 
 
 ESCALATE_INCIDENTS_SQL = """
@@ -204,7 +204,8 @@ def resolve_incidents(incidents: DataFrame, incident_type: str = "fuel leak",
 def run_resolve_incidents(spark: SparkSession, root: str, incident_type: str = "fuel leak",
                           notes: str = "resolved by operator", as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(resolve_incidents(Tables(spark, root).emergency_incidents, incident_type, notes, as_of), spark, root, "resolve_incidents", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(resolve_incidents(t.emergency_incidents, incident_type, notes, as_of), t, "resolve_incidents", target, run_id)
 
 
 RESOLVE_INCIDENTS_SQL = """

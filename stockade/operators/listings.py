@@ -99,8 +99,9 @@ def low_stock(materials: DataFrame, threshold: int = 10) -> DataFrame:
 
 def run_low_stock(spark: SparkSession, root: str, threshold: int = 10, as_of: datetime = DEFAULT_AS_OF,
                   target: str | None = None, run_id: str | None = None) -> DataFrame:
-    rows = low_stock(Tables(spark, root).logistics_materials, threshold)
-    return committed(recorded_report(rows, "MONITOR_INVENTORY", "logistics_materials", as_of), spark, root, "low_stock",
+    t = Tables(spark, root, target)
+    rows = low_stock(t.logistics_materials, threshold)
+    return committed(recorded_report(rows, "MONITOR_INVENTORY", "logistics_materials", as_of), t, "low_stock",
                      target, run_id)
 
 

@@ -165,4 +165,5 @@ def _outcome(result: DataFrame, changes: DataFrame, materials: DataFrame, as_of:
 
 def run_apply_material_changes(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(apply_material_changes(Tables(spark, root), as_of), spark, root, "apply_material_changes", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(apply_material_changes(t, as_of), t, "apply_material_changes", target, run_id)

@@ -46,7 +46,8 @@ def ingest_orders(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outco
 
 def run_ingest_orders(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(ingest_orders(Tables(spark, root).transportation_orders, as_of), spark, root, "ingest_orders", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_orders(t.transportation_orders, as_of), t, "ingest_orders", target, run_id)
 
 
 INGEST_ORDERS_SQL = """
@@ -74,7 +75,8 @@ def complete_pending_orders(orders: DataFrame, n: int = 10, as_of: datetime = DE
 
 def run_complete_pending_orders(spark: SparkSession, root: str, n: int = 10, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(complete_pending_orders(Tables(spark, root).transportation_orders, n), spark, root, "complete_pending_orders", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(complete_pending_orders(t.transportation_orders, n), t, "complete_pending_orders", target, run_id)
 
 
 COMPLETE_PENDING_ORDERS_SQL = """
@@ -127,8 +129,8 @@ def apply_shipment_events(events: DataFrame, orders: DataFrame, as_of: datetime
 
 def run_apply_shipment_events(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(apply_shipment_events(t.shipment_events, t.transportation_orders), spark, root, "apply_shipment_events", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(apply_shipment_events(t.shipment_events, t.transportation_orders), t, "apply_shipment_events", target, run_id)
 
 
 APPLY_SHIPMENT_EVENTS_SQL = """

@@ -96,9 +96,9 @@ def user_activity(audit: DataFrame, users: DataFrame, as_of: datetime = DEFAULT_
 def run_user_activity(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                       start: date | None = None, end: date | None = None, target: str | None = None,
                       run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
+    t = Tables(spark, root, target)
     rows = user_activity(t.security_audit_logs, t.m_user, as_of, start, end)
-    return committed(recorded_report(rows, "GENERATE_SECURITY_REPORT", "security_audit_logs", as_of), spark, root,
+    return committed(recorded_report(rows, "GENERATE_SECURITY_REPORT", "security_audit_logs", as_of), t,
                      "user_activity", target, run_id)
 
 
@@ -396,10 +396,11 @@ def daily_report(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
 def run_daily_report(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
                      run_id: str | None = None) -> DataFrame:
     """The report, added to the history table ``daily_reports`` on every run."""
-    report = daily_report(Tables(spark, root), as_of)
+    t = Tables(spark, root, target)
+    report = daily_report(t, as_of)
     outcome = recorded_report(report, "GENERATE_DAILY_REPORT", "daily_reports", as_of)
     outcome.also_append("daily_reports", report.withColumn("created_at", ts_lit(as_of)))
-    return committed(outcome, spark, root, "daily_report", target, run_id)
+    return committed(outcome, t, "daily_report", target, run_id)
 
 
 DAILY_REPORT_SQL = """

@@ -34,7 +34,8 @@ def upsert_config(t_config: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outco
 
 def run_upsert_config(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(upsert_config(Tables(spark, root).t_config), spark, root, "upsert_config", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(upsert_config(t.t_config), t, "upsert_config", target, run_id)
 
 
 UPSERT_CONFIG_SQL = """

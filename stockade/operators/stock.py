@@ -44,7 +44,8 @@ def ingest_materials(requests: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Ou
 
 def run_ingest_materials(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(ingest_materials(Tables(spark, root).logistics_materials, as_of), spark, root, "ingest_materials", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(ingest_materials(t.logistics_materials, as_of), t, "ingest_materials", target, run_id)
 
 
 INGEST_MATERIALS_SQL = """
@@ -72,8 +73,8 @@ def insert_missing(changes: DataFrame, materials: DataFrame) -> Outcome:
 
 def run_insert_missing(spark: SparkSession, root: str, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return committed(insert_missing(t.material_changes, t.logistics_materials), spark, root, "insert_missing", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(insert_missing(t.material_changes, t.logistics_materials), t, "insert_missing", target, run_id)
 
 
 INSERT_MISSING_SQL = """
@@ -107,7 +108,8 @@ def low_stock_alerts(materials: DataFrame, threshold: int = LOW_STOCK_THRESHOLD,
 def run_low_stock_alerts(spark: SparkSession, root: str, threshold: int = LOW_STOCK_THRESHOLD,
                          as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
         run_id: str | None = None) -> DataFrame:
-    return committed(low_stock_alerts(Tables(spark, root).logistics_materials, threshold, as_of), spark, root, "low_stock_alerts", target, run_id)
+    t = Tables(spark, root, target)
+    return committed(low_stock_alerts(t.logistics_materials, threshold, as_of), t, "low_stock_alerts", target, run_id)
 
 
 LOW_STOCK_ALERTS_SQL = """

@@ -4,7 +4,8 @@ Parquet has no multi-table transaction, so every output of a run goes to
 ``<target>/<run_id>/`` and a ``_manifest`` folder is written last.  A run
 whose manifest exists is complete; rerunning it changes nothing, so a job
 restarted after a lost driver neither doubles nor skips rows.  Audit rows
-are numbered after the largest audit_id already in the trail.
+are numbered after the largest audit_id already in the trail.  Where the
+tables were read through a log of commits, the run becomes its next version.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def commit_outcome(outcome: Outcome, tables: Tables, target: str, run_id: str) -
     spark = tables.spark
     base = f"{target.rstrip('/')}/{run_id}"
     manifest = f"{base}/_manifest"
-    if _exists(spark, manifest):
+    if tables.log.has(run_id) if tables.log else _exists(spark, manifest):
         return False
     written = []
     for name, df in outcome.replaced.items():
@@ -52,18 +53,20 @@ def commit_outcome(outcome: Outcome, tables: Tables, target: str, run_id: str) -
         outcome.rejects.write.mode("overwrite").parquet(f"{base}/_rejects")
         written.append(("_rejects", "rejects"))
     outcome.result.write.mode("overwrite").parquet(f"{base}/_result")
-    spark.createDataFrame(written, "table string, kind string").coalesce(1).write.json(manifest)
+    spark.createDataFrame(written, "table string, kind string").coalesce(1).write.mode("overwrite").json(manifest)
+    if tables.log:
+        tables.log.add(run_id, written)
     return True
 
 
-def committed(outcome: Outcome, spark: SparkSession, root: str, job: str, target: str | None = None,
-              run_id: str | None = None) -> DataFrame:
+def committed(outcome: Outcome, tables: Tables, job: str, target: str | None = None, run_id: str | None = None) -> DataFrame:
     """Commit what a job changes and return its result rows as written.
 
-    Without a target the commit goes under the session's shared checkpoint folder.  A ``run_id`` that is
-    already committed there is not applied again; without one, every call is a new run.
+    Without a target the commit goes under the session's shared checkpoint folder, where no later run reads it.  A
+    ``run_id`` that is already committed is not applied again; without one, every call is a new run.
     """
+    spark = tables.spark
     target = target or f"{ensure_checkpoint_dir(spark)}/commits/{job}"
     run_id = run_id or uuid.uuid4().hex
-    commit_outcome(outcome, Tables(spark, root), target, run_id)
+    commit_outcome(outcome, tables, target, run_id)
     return spark.read.schema(outcome.result.schema).parquet(f"{target.rstrip('/')}/{run_id}/_result")

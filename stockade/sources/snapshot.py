@@ -59,6 +59,7 @@ def run_snapshot_tables(spark: SparkSession, root: str, target: str | None = Non
         if not shared:
             raise ValueError("no target given and no spark.checkpoint.dir to put the backup in")
         target = f"{shared.rstrip('/')}/backups/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
-    manifest = snapshot_tables(Tables(spark, root), target, as_of)
-    return committed(recorded_report(manifest, "CREATE_BACKUP", None, as_of), spark, root, "snapshot_tables",
+    t = Tables(spark, root)
+    manifest = snapshot_tables(t, target, as_of)
+    return committed(recorded_report(manifest, "CREATE_BACKUP", None, as_of), t, "snapshot_tables",
                      f"{target.rstrip('/')}/runs")

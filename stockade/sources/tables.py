@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockade import schemas
+from stockade.sources.log import TableLog
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,11 +31,15 @@ class Tables:
 
     ``Tables(spark, root).m_user`` reads ``m_user`` once per instance; the
     DataFrame is a plan, not data, so nothing is loaded until an action runs.
+    With ``target``, tables are read as the latest commit there left them, and
+    a commit to it fails if another run committed in between.
     """
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, target: str | None = None,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.log = TableLog(spark, target) if target else None
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -44,11 +49,14 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            first = read_table(self.spark, self.root, name)
+            self._cache[name] = self.log.table(name, first) if self.log else first
         return self._cache[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this view in which ``name`` is replaced by ``df``."""
         merged = dict(self._cache)
         merged[name] = df
-        return Tables(self.spark, self.root, merged)
+        view = Tables(self.spark, self.root, overrides=merged)
+        view.log = self.log
+        return view
