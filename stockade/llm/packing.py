@@ -28,7 +28,6 @@ EPOCHS = 2
 GENERATIONS = 12
 POPULATION = 4
 MIGRANTS = 64
-_tokenizers: dict[int, WordTokenizer] = {}
 
 
 def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -43,10 +42,7 @@ def pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> D
 
     @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        if key not in _tokenizers:
-            _tokenizers[key] = WordTokenizer(shared.value)
-        encode = _tokenizers[key].encode
+        encode = WordTokenizer(shared.value).encode
         for batch in batches:
             found = [cut(encode(text.as_py() or "") + END, capacity) for text in batch["text"]]
             at = np.repeat(np.arange(len(found)), [len(x) for x in found])
