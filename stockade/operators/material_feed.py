@@ -1,18 +1,23 @@
 """Replaying the stock-master change feed in seq order.
 
-Whether a change is valid depends on earlier accepted changes of the same
-code (CREATE needs the code absent, UPDATE and DELETE need it present, and
-DELETE removes the lowest id holding it unless an order refers to that row).
-Changes are therefore folded per code, in seq order: rows are partitioned
-by code and sorted, and one Python pass per partition walks each code's
-initial holders and then its changes.  Checks that need no state (level, action, missing fields) are
-computed by Spark before the fold, and rows without a code never reach it.
+Whether a change is valid depends on earlier changes of the same code: CREATE
+needs the code absent, UPDATE and DELETE need it present, and DELETE removes
+the lowest id holding it unless an order refers to that row.  No row-by-row
+replay is needed, since the number of DELETEs before a change says what holds
+its code:
+
+* While that number is below the number of rows that held the code at first,
+  the next of these rows holds it.  An order's reference to a row keeps it, so
+  the first referenced one holds the code for good.
+* After that the code is held from the first CREATE after each DELETE up to the next one.
+
+Running counts give the number of DELETEs, and the rest are grouped minima and
+joins, so a code that most changes are about is spread over many tasks.
 
 New rows take material_id = largest existing id + rank among accepted
-CREATEs by seq, a global rank.  A DELETE of a created row is REFERENCED when
-an order already points at that future id, so the fold is repeated with the
-set of referenced CREATEs until that set no longer changes (it is empty on
-the first pass and almost always stays empty).
+CREATEs by seq.  An order may already point at such a future id; the created
+row then holds its code for good, which later CREATEs' ranks depend on.  Only if
+there are such orders are the decisions repeated until the kept rows stay the same.
 """
 
 from __future__ import annotations
@@ -24,8 +29,7 @@ from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
 from stockade.functions import add_position, first_reason
-from stockade.functions.fold import is_null, keyed_fold
-from stockade.functions.scan import previous_value_by_key
+from stockade.functions.scan import previous_value_by_key, running_sum_by_key
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
 from stockade.session import ensure_checkpoint_dir
@@ -35,98 +39,104 @@ from stockade.sources.commit import committed
 ACTIONS = ["CREATE", "UPDATE", "DELETE"]
 FIELDS = ["material_name", "category", "unit", "current_stock", "min_stock_level", "max_stock_level",
           "security_level_id", "location_code", "supplier_info"]
-FOLD_SCHEMA = "seq long, accepted boolean, reason string, target_id long, target_create long"
-
-
-def _step(state: dict, row) -> tuple | None:
-    """One row of a code's run: holders (kind 0, by id) come before its changes (kind 1, by seq)."""
-    queue = state.setdefault("queue", [])
-    if row.kind == 0:
-        queue.append((int(row.seq), None, bool(row.referenced)))
-        return None
-    reason, tid, tcreate = (None if is_null(row.static_reason) else row.static_reason), None, None
-    if reason is None:
-        if row.action == "CREATE":
-            if row.missing:
-                reason = "MISSING_FIELD"
-            elif queue:
-                reason = "CODE_EXISTS"
-            else:
-                state["queue"] = [(None, int(row.seq), bool(row.ref_create))]
-                tcreate = int(row.seq)
-        elif not queue:
-            reason = "CODE_NOT_FOUND"
-        elif row.action == "UPDATE":
-            if row.missing:
-                reason = "MISSING_FIELD"
-            else:
-                tid, tcreate = queue[0][0], queue[0][1]
-        elif queue[0][2]:
-            reason = "REFERENCED"
-        else:
-            tid, tcreate = queue[0][0], queue[0][1]
-            state["queue"] = queue[1:]
-    return (int(row.seq), reason is None, reason, tid, tcreate)
-
-
-def _decide(spark, changes: DataFrame, holders: DataFrame, base_id: int, referenced_ids: DataFrame,
-            ref_creates: DataFrame) -> DataFrame:
-    flagged = changes.join(ref_creates.withColumn("ref_create", F.lit(True)), "seq", "left").withColumn(
-        "ref_create", F.coalesce("ref_create", F.lit(False)))
-    with_code = flagged.where(F.col("material_code").isNotNull()).select(
-        "material_code", F.lit(1).alias("kind"), "seq", "action", "static_reason", "missing", "ref_create",
-        F.lit(False).alias("referenced"))
-    held = holders.select("material_code", F.lit(0).alias("kind"), F.col("material_id").alias("seq"),
-                          F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("static_reason"),
-                          F.lit(False).alias("missing"), F.lit(False).alias("ref_create"), "referenced")
-    folded = keyed_fold(with_code.unionByName(held), "material_code", ["kind", "seq"], FOLD_SCHEMA, dict, _step)
-    no_code = flagged.where(F.col("material_code").isNull()).select(
-        "seq", F.coalesce(F.col("static_reason"), F.when(F.col("action") == "CREATE", F.lit("MISSING_FIELD"))
-                          .otherwise(F.lit("CODE_NOT_FOUND"))).alias("reason"))
-    no_code = no_code.select("seq", F.lit(False).alias("accepted"), "reason", F.lit(None).cast("long").alias(
-        "target_id"), F.lit(None).cast("long").alias("target_create"))
-    decided = folded.unionByName(no_code).checkpoint()
-    created = decided.where(F.col("accepted") & F.col("target_create").isNotNull()
-                            & F.col("target_id").isNull()).join(changes.select("seq", "action"), "seq") \
-        .where(F.col("action") == "CREATE").select("seq")
-    ranked = add_position(created, [F.col("seq").asc()], "new_id", start=base_id + 1)
-    return decided, ranked
 
 
-def apply_material_changes(tables: Tables, as_of: datetime = DEFAULT_AS_OF,
-                           changes: DataFrame | None = None, materials: DataFrame | None = None,
-                           last_id: int = 0) -> Outcome:
-    """Apply the changes in seq order.  ``last_id`` is the largest id ever given, where its row may be deleted by now."""
-    spark = tables.spark
-    ensure_checkpoint_dir(spark)
-    changes = tables.material_changes if changes is None else changes
-    materials = tables.logistics_materials if materials is None else materials
-    levels = tables.security_levels.select(F.col("level_id").alias("security_level_id"), F.lit(True).alias("_lvl"))
+def check_changes(changes: DataFrame, levels: DataFrame) -> DataFrame:
+    """The changes with ``static_reason`` (why one is wrong whatever happened before) and ``missing`` (a needed field is NULL)."""
+    known = levels.select(F.col("level_id").alias("security_level_id"), F.lit(True).alias("_lvl"))
+    static = first_reason((F.col("_lvl").isNull(), "BAD_LEVEL"),
+                          (~F.col("action").isin(*ACTIONS) | F.col("action").isNull(), "BAD_ACTION"))
     missing = (F.col("material_code").isNull() | F.col("material_name").isNull() | F.col("category").isNull()
                | F.col("unit").isNull())
-    static = first_reason((F.col("_lvl").isNull(), "BAD_LEVEL"), (~F.col("action").isin(*ACTIONS)
-                                                                   | F.col("action").isNull(), "BAD_ACTION"))
-    prepared = (changes.join(F.broadcast(levels), "security_level_id", "left")
-                .withColumn("static_reason", static).withColumn("missing", missing).drop("_lvl").checkpoint())
-    referenced_ids = tables.transportation_orders.where(F.col("material_id").isNotNull()).select(
-        "material_id").distinct()
+    return (changes.join(F.broadcast(known), "security_level_id", "left")
+            .withColumn("static_reason", static).withColumn("missing", missing).drop("_lvl"))
+
+
+def holders_before(changes: DataFrame, holders: DataFrame) -> DataFrame:
+    """What holds each change's code just before it, if every created row can be deleted.
+
+    ``changes``: at (their order, unique), seq, material_code, action, static_reason, missing.  ``holders``: material_code,
+    material_id, referenced.  Adds ``holder_id`` (a row of ``holders``), ``holder_create`` (seq of the CREATE that made
+    the holder) and ``kept`` (an order refers to the holder).  Both are NULL where the code is absent.
+    """
+    valid = F.col("static_reason").isNull()
+    deletes = changes.withColumn("_delete", F.when(valid & (F.col("action") == "DELETE"), 1).otherwise(0))
+    counted = running_sum_by_key(deletes, "material_code", ["at"], "_delete", "deletes", inclusive=False).drop("_delete")
+    placed = running_sum_by_key(holders.where(F.col("material_code").isNotNull()).withColumn("_one", F.lit(1)),
+                                "material_code", ["material_id"], "_one", "place")
+    first_kept = placed.where("referenced").groupBy("material_code").agg(F.min("place").alias("kept_place"))
+    at_first = (counted.join(first_kept, "material_code", "left")
+                .withColumn("place", F.least(F.col("deletes") + 1, F.col("kept_place")))
+                .join(placed.select("material_code", "place", F.col("material_id").alias("holder_id")),
+                      ["material_code", "place"], "left"))
+    at_first = at_first.withColumn("kept", F.coalesce(F.col("place") == F.col("kept_place"), F.lit(False))).drop(
+        "place", "kept_place").checkpoint()
+    created = at_first.where(F.col("holder_id").isNull() & valid & (F.col("action") == "CREATE") & ~F.col("missing")).groupBy(
+        "material_code", "deletes").agg(F.min(F.struct("at", "seq")).alias("_made"))
+    return (at_first.join(created, ["material_code", "deletes"], "left")
+            .withColumn("holder_create", F.when(F.col("_made.at") < F.col("at"), F.col("_made.seq")))
+            .drop("deletes", "_made"))
+
+
+def _with_reasons(standing: DataFrame) -> DataFrame:
+    action, present = F.col("action"), F.col("holder_id").isNotNull() | F.col("holder_create").isNotNull()
+    return standing.withColumn(
+        "reason", F.when(F.col("static_reason").isNotNull(), F.col("static_reason"))
+        .when((action != "CREATE") & ~present, "CODE_NOT_FOUND")
+        .when((action != "DELETE") & F.col("missing"), "MISSING_FIELD")
+        .when((action == "CREATE") & present, "CODE_EXISTS")
+        .when((action == "DELETE") & F.col("kept"), "REFERENCED"))
+
+
+def decide_changes(changes: DataFrame, materials: DataFrame, orders: DataFrame, last_id: int = 0) -> DataFrame:
+    """The changes, as ``holders_before`` takes them, with reason (NULL if accepted) and material_id (of accepted ones).
+
+    New rows are numbered after ``last_id`` and the largest id of ``materials``.
+    """
+    referenced = orders.where(F.col("material_id").isNotNull()).select("material_id").distinct()
     holders = materials.select("material_code", "material_id").join(
-        referenced_ids.withColumn("referenced", F.lit(True)), "material_id", "left").select(
+        referenced.withColumn("referenced", F.lit(True)), "material_id", "left").select(
         "material_code", "material_id", F.coalesce("referenced", F.lit(False)).alias("referenced"))
     base_id = max(last_id, int(materials.agg(F.coalesce(F.max("material_id"), F.lit(0))).first()[0]))
-    ref_creates = spark.createDataFrame([], "seq long")
+    standing = holders_before(changes, holders).checkpoint()
+    decided = _with_reasons(standing)
+    future = referenced.where(F.col("material_id") > base_id).withColumnRenamed("material_id", "new_id")
+    any_future = not future.isEmpty()
+    kept_creates = None
     # Every pass settles at least the first created row whose references were not known, so this ends.
     while True:
-        decided, ranked = _decide(spark, prepared, holders, base_id, referenced_ids, ref_creates)
-        hit = ranked.join(referenced_ids.withColumnRenamed("material_id", "new_id"), "new_id", "left_semi")
-        now = hit.select("seq").checkpoint()
-        if now.exceptAll(ref_creates).union(ref_creates.exceptAll(now)).isEmpty():
+        creates = decided.where(F.col("reason").isNull() & (F.col("action") == "CREATE")).select("seq", "at", "material_code")
+        ids = add_position(creates, [F.col("at").asc()], "new_id", start=base_id + 1)
+        if not any_future:
+            break
+        now = ids.join(future, "new_id", "left_semi").groupBy("material_code").agg(
+            F.min(F.struct("at", "seq")).alias("_keeps")).checkpoint()
+        if now.isEmpty() if kept_creates is None else now.exceptAll(kept_creates).union(kept_creates.exceptAll(now)).isEmpty():
             break
-        ref_creates = now
-    ids = ranked.select(F.col("seq").alias("target_create"), F.col("new_id").alias("_cid"))
-    resolved = decided.join(ids, "target_create", "left").withColumn(
-        "material_id", F.when(F.col("accepted"), F.coalesce("target_id", "_cid")))
-    result = resolved.select("seq", "accepted", "reason", "material_id")
+        kept_creates = now
+        after = F.coalesce(F.col("_keeps.at") < F.col("at"), F.lit(False))
+        decided = _with_reasons(standing.join(now, "material_code", "left").withColumn(
+            "holder_create", F.when(after, F.col("_keeps.seq")).otherwise(F.col("holder_create"))).withColumn(
+            "kept", F.col("kept") | after).drop("_keeps"))
+    made = F.when(F.col("action") == "CREATE", F.col("seq")).otherwise(F.col("holder_create"))
+    return (decided.withColumn("_made", F.when(F.col("reason").isNull(), made))
+            .join(ids.select(F.col("seq").alias("_made"), "new_id"), "_made", "left")
+            .withColumn("material_id", F.when(F.col("reason").isNull(), F.coalesce("holder_id", "new_id")))
+            .drop("_made", "new_id"))
+
+
+def apply_material_changes(tables: Tables, as_of: datetime = DEFAULT_AS_OF,
+                           changes: DataFrame | None = None, materials: DataFrame | None = None,
+                           last_id: int = 0) -> Outcome:
+    """Apply the changes in seq order.  ``last_id`` is the largest id ever given, where its row may be deleted by now."""
+    spark = tables.spark
+    ensure_checkpoint_dir(spark)
+    changes = tables.material_changes if changes is None else changes
+    materials = tables.logistics_materials if materials is None else materials
+    prepared = check_changes(changes, tables.security_levels).checkpoint()
+    decided = decide_changes(prepared.select(F.col("seq").alias("at"), "seq", "material_code", "action", "static_reason", "missing"),
+                             materials, tables.transportation_orders, last_id)
+    result = decided.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "material_id").checkpoint()
     return _outcome(result, prepared, materials, as_of)
 
 

@@ -1,6 +1,8 @@
 """The change feed against a sequential model of the same rules."""
 
-from stockade.operators.material_feed import apply_material_changes
+import random
+
+from stockade.operators.material_feed import apply_material_changes, check_changes, decide_changes
 from stockade.sources import Tables
 
 
@@ -61,3 +63,20 @@ def test_feed_matches_model_sf001(spark, sf001):
     levels = {r.level_id for r in t.security_levels.collect()}
     refs = {r.material_id for r in t.transportation_orders.collect() if r.material_id is not None}
     assert got == model(changes, mats, levels, refs)
+
+
+def test_references_to_future_rows_and_repeated_codes_match_model(spark):
+    """Made-up changes of few codes, held by several rows at first, where orders also refer to rows not yet created."""
+    rng = random.Random(5)
+    for _ in range(4):
+        materials = [(i, rng.choice("abcd")) for i in range(1, 8)]
+        refs = {rng.randint(1, 30) for _ in range(4)}
+        changes = [{"seq": s, "at": s, "material_code": rng.choice(["a", "b", "c", "d", "e", None]),
+                    "action": rng.choice(["CREATE", "UPDATE", "DELETE", "DELETE"]), "material_name": rng.choice(["n", "n", "n", None]),
+                    "category": "c", "unit": "u", "security_level_id": 1} for s in range(1, 120)]
+        fields = "seq long, at long, material_code string, action string, material_name string, category string, unit string, security_level_id int"
+        checked = check_changes(spark.createDataFrame(changes, fields), spark.createDataFrame([(1,)], "level_id int"))
+        decided = decide_changes(checked, spark.createDataFrame(materials, "material_id long, material_code string"),
+                                 spark.createDataFrame([(r,) for r in refs], "material_id long"))
+        got = {r.seq: (r.reason is None, r.reason, r.material_id) for r in decided.collect()}
+        assert got == model(changes, materials, {1}, refs)
