@@ -78,3 +78,14 @@ def previous_value_by_key(df: DataFrame, key: str, order: list[str], value: str,
     local = F.last(F.col(value), ignorenulls=True).over(local_w)
     carried = F.when(F.col(key).eqNullSafe(F.col("first_key")), F.col("_in"))
     return out.withColumn(name, F.coalesce(local, carried)).drop(PID, "first_key", "_in")
+
+
+def running_max(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """``name`` = the largest ``value`` among the rows up to this one in ``order``, over the whole table."""
+    whole = "_scan_whole"
+    ranged = _ranged(df.withColumn(whole, F.lit(0)), whole, [order])
+    local_w = (Window.partitionBy(PID).orderBy(F.col(order).asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    incoming = _carried(_borders(ranged, whole, [order], F.max(value)), F.max("part"))
+    return (ranged.join(F.broadcast(incoming), PID, "left")
+            .withColumn(name, F.greatest(F.max(value).over(local_w), F.col("_in"))).drop(PID, whole, "first_key", "_in"))

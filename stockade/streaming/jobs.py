@@ -14,58 +14,79 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import TimestampNTZType, TimestampType
-
 from stockade import DEFAULT_AS_OF
 from stockade.operators.access import BURST_MIN_DENIALS, BURST_WINDOW
 from stockade.operators.allocation import allocate_stock
 from stockade.operators.material_feed import apply_material_changes
 from stockade.sources import Tables
 from stockade.sources.commit import commit_outcome
-from stockade.streaming.runner import latest_versions, run_available, stream_table, versioned_sink, work_dir
-
-# How late a redelivered copy or an out-of-order row may arrive and still be
-# matched: tracking events and audit rows arrive up to 2-3 days late, access
-# requests up to 12 hours.
-EVENT_DELAY = "4 days"
-ACCESS_DELAY = "1 day"
-
+from stockade.streaming.runner import append_once, latest_versions, run_available, stream_table, versioned_sink, work_dir, written
+from stockade.streaming.windows import ClosingWindows
 
-def event_time(df: DataFrame, col: str, delay: str) -> DataFrame:
-    """Watermark on ``col``: the wall-clock (UTC) time becomes an instant in ``_et``."""
-    return df.withColumn("_et", F.col(col).cast(TimestampType())).withWatermark("_et", delay)
+# How long after its end a window is kept open for rows that arrive out of order.
+STOCK_LATENESS = "2 days"
+AUDIT_LATENESS = "4 days"
+ACCESS_LATENESS = "1 day"
 
 
-def wall(col) -> F.Column:
-    return col.cast(TimestampNTZType())
+# ---------------------------------------------------------------- low stock
 
+LOW_STOCK_COLUMNS = "material_code string, window_start timestamp_ntz, first_low_at timestamp_ntz, min_stock int"
 
-# ---------------------------------------------------------------- low stock
 
-def low_stock_stream(changes: DataFrame, threshold: int = 10, delay: str = "1 hour") -> DataFrame:
+def low_stock_windows(threshold: int = 10, delay: str = "1 hour", lateness: str = STOCK_LATENESS) -> ClosingWindows:
     """Low readings per (code, window of length ``delay``): first low time and lowest stock.
 
-    The watermark equals the window length, so readings out of order within
-    ``delay`` are still counted and each window's state is dropped once the
-    watermark passes its end.
+    Readings above ``threshold`` are carried as rows without a low time, so that late ones are kept too.
     """
-    readings = changes.where(F.col("action").isin("CREATE", "UPDATE") & F.col("material_code").isNotNull()
-                             & F.col("current_stock").isNotNull() & (F.col("current_stock") <= threshold))
-    return (event_time(readings, "requested_at", delay)
-            .groupBy("material_code", F.window("_et", delay).alias("w"))
-            .agg(F.min("requested_at").alias("first_low_at"), F.min("current_stock").alias("min_stock"))
-            .select("material_code", wall(F.col("w.start")).alias("window_start"), "first_low_at", "min_stock"))
+    low = F.col("current_stock") <= threshold
 
+    def readings(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("action").isin("CREATE", "UPDATE") & F.col("material_code").isNotNull()
+                          & F.col("current_stock").isNotNull()).select(
+            "material_code", "window_start", "window_end", F.when(low, F.col("requested_at")).alias("first_low_at"),
+            F.col("current_stock").alias("min_stock"), "_clock")
 
-def run_stream_low_stock(spark: SparkSession, root: str, threshold: int = 10, delay: str = "1 hour",
-                         work: str | None = None) -> DataFrame:
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("material_code", "window_start", "window_end").agg(
+            F.min("first_low_at").alias("first_low_at"), F.min("min_stock").alias("min_stock"))
+
+    return ClosingWindows("requested_at", delay, lateness, readings, merge,
+                          lambda rows: rows.where(F.col("first_low_at").isNotNull()).drop("window_end"), arrival="seq")
+
+
+def _low_stock(spark: SparkSession, root: str, windows: ClosingWindows, work: str | None, files_per_batch: int | None) -> str:
     base = work_dir(spark, "low_stock", work)
-    agg = low_stock_stream(stream_table(spark, root, "material_changes"), threshold, delay)
-    run_available(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{base}/sink")),
-                  f"{base}/checkpoint")
-    return latest_versions(spark, f"{base}/sink", ["material_code", "window_start"],
-                           "material_code string, window_start timestamp_ntz, first_low_at timestamp_ntz, "
-                           "min_stock int")
+    changes = stream_table(spark, root, "material_changes", files_per_batch)
+    run_available(changes.writeStream.foreachBatch(windows.sink(base)), f"{base}/checkpoint")
+    return base
+
+
+def run_stream_low_stock(spark: SparkSession, root: str, threshold: int = 10, delay: str = "1 hour",
+                         work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """All low windows so far; ``<work>/alerts`` gets each of them once, after it closes."""
+    windows = low_stock_windows(threshold, delay)
+    return windows.so_far(spark, _low_stock(spark, root, windows, work, files_per_batch), LOW_STOCK_COLUMNS)
+
+
+def run_stream_low_stock_append(spark: SparkSession, root: str, threshold: int = 10, delay: str = "1 hour",
+                                lateness: str = STOCK_LATENESS, work: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """The alerts of closed windows only; readings that came after the close are in ``<work>/late``."""
+    windows = low_stock_windows(threshold, delay, lateness)
+    return windows.alerts(spark, _low_stock(spark, root, windows, work, files_per_batch), LOW_STOCK_COLUMNS)
+
+
+STREAM_LOW_STOCK_APPEND_SQL = """
+WITH arrived AS (SELECT *, max(requested_at) OVER (ORDER BY seq) AS clock FROM material_changes)
+SELECT material_code, time_bucket(INTERVAL 1 HOUR, requested_at) AS window_start, min(requested_at) AS first_low_at,
+       min(current_stock) AS min_stock
+FROM arrived
+WHERE action IN ('CREATE', 'UPDATE') AND material_code IS NOT NULL AND current_stock <= 10
+  AND clock < time_bucket(INTERVAL 1 HOUR, requested_at) + INTERVAL 49 HOUR
+GROUP BY 1, 2
+HAVING time_bucket(INTERVAL 1 HOUR, min(requested_at)) + INTERVAL 49 HOUR <= (SELECT max(requested_at) FROM material_changes)
+"""
 
 
 STREAM_LOW_STOCK_SQL = """
@@ -135,44 +156,47 @@ FROM emergency_incidents WHERE severity_level >= 4
 
 # ---------------------------------------------------------------- access
 
-def access_decisions_stream(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """One decision per request_id, joined to the live accounts as a static table."""
-    once = event_time(requests, "requested_at", ACCESS_DELAY).dropDuplicatesWithinWatermark(["request_id"])
+def access_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """The requests with their decision against the live accounts."""
     live = users.where(F.col("deleted_at").isNull()).select(
         F.col("id").alias("user_id"), F.col("security_level").alias("user_level"), F.lit(True).alias("_live"))
-    joined = once.join(live, "user_id", "left")
     logged = F.coalesce(F.col("_live"), F.lit(False)) & F.col("user_level").isNotNull() \
         & F.col("required_level").isNotNull()
-    return joined.select("request_id", "user_id", "action", "required_level", "requested_at", "_et", "user_level",
-                         F.coalesce(F.col("user_level") >= F.col("required_level"), F.lit(False)).alias("granted"),
-                         logged.alias("logged"))
+    return requests.join(live, "user_id", "left").withColumn("logged", logged).withColumn(
+        "granted", F.coalesce(F.col("user_level") >= F.col("required_level"), F.lit(False))).drop("_live")
 
 
-def run_stream_access_log(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def run_stream_access_log(spark: SparkSession, root: str, work: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """One decision per request_id; a copy adds none, however late it arrives."""
     base = work_dir(spark, "access_log", work)
-    decided = access_decisions_stream(stream_table(spark, root, "access_requests"), Tables(spark, root).m_user)
-    out = decided.select("request_id", "user_id", "user_level", "granted", "logged", "action", "required_level",
-                         "requested_at")
-    run_available(out.writeStream.outputMode("append").format("parquet").option("path", f"{base}/decisions"),
-                  f"{base}/checkpoint")
-    return spark.read.schema(out.schema).parquet(f"{base}/decisions").select(
-        "request_id", "user_id", "user_level", "granted", "logged")
+    users = Tables(spark, root).m_user
+    requests = stream_table(spark, root, "access_requests", files_per_batch)
+    log = append_once(f"{base}/decisions", "request_id", "requested_at", "month", lambda rows: access_decisions(rows, users))
+    run_available(requests.writeStream.foreachBatch(log), f"{base}/checkpoint")
+    columns = "request_id bigint, user_id bigint, user_level int, granted boolean, logged boolean"
+    return written(spark, f"{base}/decisions", columns).select("request_id", "user_id", "user_level", "granted", "logged")
 
 
 def run_stream_denial_bursts(spark: SparkSession, root: str, window: str = BURST_WINDOW,
-                             min_denials: int = BURST_MIN_DENIALS, work: str | None = None) -> DataFrame:
+                             min_denials: int = BURST_MIN_DENIALS, work: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """All bursts so far; ``<work>/alerts`` gets each of them once, after its window closes."""
     base = work_dir(spark, "denial_bursts", work)
-    decided = access_decisions_stream(stream_table(spark, root, "access_requests"), Tables(spark, root).m_user)
-    counts = (decided.where(~F.col("granted") & F.col("user_id").isNotNull())
-              .groupBy("user_id", F.window("_et", window).alias("w"))
-              .agg(F.count(F.lit(1)).alias("denials"))
-              .select("user_id", wall(F.col("w.start")).alias("window_start"), wall(F.col("w.end")).alias("window_end"),
-                      "denials"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{base}/sink")),
-                  f"{base}/checkpoint")
-    final = latest_versions(spark, f"{base}/sink", ["user_id", "window_start"],
-                            "user_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, denials bigint")
-    return final.where(F.col("denials") >= min_denials)
+    users = Tables(spark, root).m_user
+
+    def denied(rows: DataFrame) -> DataFrame:
+        return access_decisions(rows.where(F.col("user_id").isNotNull()), users).where(~F.col("granted")).select(
+            "request_id", "user_id", "window_start", "window_end", "_clock")
+
+    def bursts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("denials")).where(
+            F.col("denials") >= min_denials)
+
+    windows = ClosingWindows("requested_at", window, ACCESS_LATENESS, denied, lambda rows: rows.dropDuplicates(["request_id"]), bursts)
+    requests = stream_table(spark, root, "access_requests", files_per_batch)
+    run_available(requests.writeStream.foreachBatch(windows.sink(base)), f"{base}/checkpoint")
+    return windows.so_far(spark, base, "user_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, denials bigint")
 
 
 # ---------------------------------------------------------------- audit trail
@@ -182,19 +206,22 @@ def security_related():
     return F.col("action_type").contains("SECURITY") | (F.col("action_type") == "ACCESS_DENIED")
 
 
-def run_stream_security_actions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Hourly counts of security-related audit actions, each audit_id once."""
+def run_stream_security_actions(spark: SparkSession, root: str, work: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Hourly counts of security-related audit actions, each audit_id once; ``<work>/alerts`` gets each hour once it closes."""
     base = work_dir(spark, "security_actions", work)
-    rows = stream_table(spark, root, "security_audit_logs").where(F.col("timestamp").isNotNull() & security_related())
-    audit = event_time(rows, "timestamp", EVENT_DELAY).dropDuplicatesWithinWatermark(["audit_id"])
-    counts = (audit.groupBy(F.window("_et", "1 hour").alias("w"), "action_type")
-              .agg(F.count(F.lit(1)).alias("actions"), F.collect_set("user_id").alias("_u"))
-              .select(wall(F.col("w.start")).alias("window_start"), "action_type", "actions",
-                      F.size("_u").cast("long").alias("users")))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{base}/sink")),
-                  f"{base}/checkpoint")
-    return latest_versions(spark, f"{base}/sink", ["window_start", "action_type"],
-                           "window_start timestamp_ntz, action_type string, actions bigint, users bigint")
+
+    def actions(rows: DataFrame) -> DataFrame:
+        return rows.where(security_related()).select("audit_id", "action_type", "user_id", "window_start", "window_end", "_clock")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "action_type").agg(
+            F.count(F.lit(1)).alias("actions"), F.count_distinct("user_id").alias("users"))
+
+    hours = ClosingWindows("timestamp", "1 hour", AUDIT_LATENESS, actions, lambda rows: rows.dropDuplicates(["audit_id"]), counts)
+    audit = stream_table(spark, root, "security_audit_logs", files_per_batch)
+    run_available(audit.writeStream.foreachBatch(hours.sink(base)), f"{base}/checkpoint")
+    return hours.so_far(spark, base, "window_start timestamp_ntz, action_type string, actions bigint, users bigint")
 
 
 STREAM_SECURITY_ACTIONS_SQL = """
@@ -206,21 +233,13 @@ GROUP BY 1, 2
 """
 
 
-def run_stream_audit_dedup(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """A clean audit table with one row per audit_id, partitioned by date.
-
-    Timed rows are deduplicated within the watermark, so their state is
-    evicted; the rare rows without a time are deduplicated without one.
-    """
+def run_stream_audit_dedup(spark: SparkSession, root: str, work: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """A clean audit table with one row per audit_id, partitioned by date; a copy adds none, however late it arrives."""
     base = work_dir(spark, "audit_dedup", work)
-    audit = stream_table(spark, root, "security_audit_logs")
-    timed = (event_time(audit.where(F.col("timestamp").isNotNull()), "timestamp", EVENT_DELAY)
-             .dropDuplicatesWithinWatermark(["audit_id"]).drop("_et"))
-    untimed = audit.where(F.col("timestamp").isNull()).dropDuplicates(["audit_id"])
-    clean = timed.unionByName(untimed).withColumn("day", F.to_date("timestamp"))
-    run_available(clean.writeStream.outputMode("append").format("parquet").partitionBy("day")
-                  .option("path", f"{base}/clean"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/clean").drop("day")
+    audit = stream_table(spark, root, "security_audit_logs", files_per_batch)
+    run_available(audit.writeStream.foreachBatch(append_once(f"{base}/clean", "audit_id", "timestamp")), f"{base}/checkpoint")
+    return written(spark, f"{base}/clean", audit.schema).select(*audit.columns)
 
 
 STREAM_AUDIT_DEDUP_SQL = "SELECT DISTINCT * FROM security_audit_logs"

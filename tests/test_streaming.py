@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockade import streaming as st
 from stockade.operators import access as acc
@@ -12,6 +13,7 @@ from tests.oracle import assert_same
 
 SQL_CASES = [
     ("stream_low_stock", st.run_stream_low_stock, st.STREAM_LOW_STOCK_SQL),
+    ("stream_low_stock_append", st.run_stream_low_stock_append, st.STREAM_LOW_STOCK_APPEND_SQL),
     ("stream_shipment_status", st.run_stream_shipment_status, st.STREAM_SHIPMENT_STATUS_SQL),
     ("stream_severe_incidents", st.run_stream_severe_incidents, st.STREAM_SEVERE_INCIDENTS_SQL),
     ("stream_denial_bursts", st.run_stream_denial_bursts, acc.DENIAL_BURSTS_SQL),
@@ -61,7 +63,8 @@ def in_files(spark, tables_dir, scratch, table, order, files=3):
     rows = spark.read.parquet(f"{tables_dir}/{table}.parquet")
     bounds = rows.approxQuantile(order, [i / files for i in range(1, files)], 0.0)
     for low, high in zip([float("-inf"), *bounds], [*bounds, float("inf")]):
-        rows.where((rows[order] > low) & (rows[order] <= high)).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+        unordered = rows[order].isNull() if low == float("-inf") else F.lit(False)
+        rows.where(((rows[order] > low) & (rows[order] <= high)) | unordered).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
     return root
 
 
@@ -99,3 +102,25 @@ def test_late_tracking_events_count(spark, odd, scratch):
     finally:
         jobs.stream_table = whole
     assert_same(got, odd, st.STREAM_SHIPMENT_STATUS_SQL)
+
+
+@pytest.mark.parametrize("table,order,stream,sql", [
+    ("material_changes", "seq", st.run_stream_low_stock_append, st.STREAM_LOW_STOCK_APPEND_SQL),
+    ("material_changes", "current_stock", st.run_stream_low_stock, st.STREAM_LOW_STOCK_SQL),
+    ("access_requests", "required_level", st.run_stream_denial_bursts, acc.DENIAL_BURSTS_SQL),
+    ("access_requests", "request_id", st.run_stream_denial_bursts, acc.DENIAL_BURSTS_SQL),
+    ("access_requests", "required_level", st.run_stream_access_log, acc.CHECK_ACCESS_SQL),
+    ("security_audit_logs", "record_id", st.run_stream_security_actions, st.STREAM_SECURITY_ACTIONS_SQL),
+    ("security_audit_logs", "record_id", st.run_stream_audit_dedup, st.STREAM_AUDIT_DEDUP_SQL)],
+    ids=["low_stock_append", "low_stock", "late_denial_bursts", "denial_bursts", "access_log", "security_actions", "audit_dedup"])
+def test_late_rows_over_several_batches(spark, odd, scratch, table, order, stream, sql):
+    """Rows arrive by seq or request_id, or in an order that makes many of them months late."""
+    root = in_files(spark, odd, scratch, table, order)
+    work = f"{scratch}/work"
+    assert_same(stream(spark, root, files_per_batch=1, work=work), odd, sql)
+    assert_same(stream(spark, root, files_per_batch=1, work=work), odd, sql)
+    if os.path.isdir(f"{work}/alerts"):
+        alerts = spark.read.parquet(f"{work}/alerts").drop("batch_id")
+        keys = [c for c in ("material_code", "user_id", "action_type", "window_start") if c in alerts.columns]
+        assert alerts.count() == alerts.select(*keys).distinct().count()
+        assert alerts.count() > 0 or order == "required_level"  # each burst's denials then come in different files
