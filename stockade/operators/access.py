@@ -79,9 +79,11 @@ def build_security_alerts(requests: DataFrame, users: DataFrame, incidents: Data
     return bursts.unionByName(reported)
 
 
-def run_build_security_alerts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return build_security_alerts(t.access_requests, t.m_user, t.emergency_incidents)
+def run_build_security_alerts(spark: SparkSession, root: str, target: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The alerts, which replace the table ``security_alerts``."""
+    t = Tables(spark, root, target)
+    alerts = build_security_alerts(t.access_requests, t.m_user, t.emergency_incidents)
+    return committed(Outcome(result=alerts, replaced={"security_alerts": alerts}), t, "build_security_alerts", target, run_id)
 
 
 DENIAL_BURSTS_SQL = """

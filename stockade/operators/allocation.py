@@ -121,7 +121,7 @@ def allocate(requests: DataFrame, materials: DataFrame, orders: DataFrame, level
             F.lit("TO-"), F.date_format("requested_at", "yyyyMMdd"), F.lit("-"), F.col("order_id").cast("string"))))
     used = accepted.join(req.select("material_id", "seq", "quantity"), ["material_id", "seq"]).groupBy(
         "material_id").agg(F.sum("quantity").alias("allocated"))
-    return out, used
+    return out.checkpoint(), used.checkpoint()  # several tables are written from them
 
 
 def allocate_stock(tables: Tables, as_of: datetime = DEFAULT_AS_OF, requests: DataFrame | None = None,

@@ -12,7 +12,9 @@ from stockade import DEFAULT_AS_OF
 from stockade.functions import current_settings, ts_lit
 from stockade.functions.timefn import day_start
 from stockade.operators.listings import access_decisions
+from stockade.outcome import Outcome
 from stockade.sources import Tables
+from stockade.sources.commit import committed
 
 
 def daily_security(requests: DataFrame, users: DataFrame, incidents: DataFrame,
@@ -158,8 +160,13 @@ def health_document_json(doc: DataFrame) -> DataFrame:
     )).alias("document"))
 
 
-def run_health_document(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return health_document(Tables(spark, root), as_of)
+def run_health_document(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    """The health row; its JSON document is added to the table ``health_documents``."""
+    t = Tables(spark, root, target)
+    row = health_document(t, as_of)
+    document = health_document_json(row).withColumn("created_at", ts_lit(as_of))
+    return committed(Outcome(result=row, appended={"health_documents": document}), t, "health_document", target, run_id)
 
 
 # DuckDB statements of the checks above, used as test oracles (as_of 2026-12-31 23:59:59).

@@ -60,7 +60,10 @@ def top_level_name(levels: DataFrame) -> DataFrame:
 
 
 def ingest_graded_incidents(reports: DataFrame, levels: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Outcome:
-    """Graded reports (severity 1-5) get a unique code EI-<reported_at>-<new_id> and status 'active'."""
+    """Graded reports (severity 1-5) get a unique code EI-<reported_at>-<new_id> and status 'active'.
+
+    Accepted reports of severity 4 or more also get their EMERGENCY_ALERT audit row.
+    """
     reason = first_reason(
         (F.col("severity_level").isNotNull() & ~F.col("severity_level").between(1, 5), "BAD_SEVERITY"),
         (F.col("incident_type").isNull() | F.col("location").isNull() | F.col("description").isNull(),
@@ -84,7 +87,8 @@ def ingest_graded_incidents(reports: DataFrame, levels: DataFrame, as_of: dateti
                        order=F.col("new_id"), user_id=F.col("reported_by"), security_level=F.col("_lvl"),
                        new_values=json_object(incident_code=F.col("incident_code_new"),
                                               severity_level=F.col("severity_level")))
-    return Outcome(result=result, appended={"emergency_incidents": incidents, "security_audit_logs": audit})
+    outcome = Outcome(result=result, appended={"emergency_incidents": incidents, "security_audit_logs": audit})
+    return outcome.also_append("security_audit_logs", severe_alert_audit(severe_incident_alerts(incidents, levels), as_of))
 
 
 def run_ingest_graded_incidents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
@@ -122,9 +126,12 @@ def severe_alert_audit(alerts: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Da
                       new_values=json_object(severity_level=F.col("severity_level"), location=F.col("location")))
 
 
-def run_severe_incident_alerts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return severe_incident_alerts(t.emergency_incidents, t.security_levels)
+def run_severe_incident_alerts(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+        run_id: str | None = None) -> DataFrame:
+    t = Tables(spark, root, target)
+    alerts = severe_incident_alerts(t.emergency_incidents, t.security_levels)
+    outcome = Outcome(result=alerts, appended={"security_audit_logs": severe_alert_audit(alerts, as_of)})
+    return committed(outcome, t, "severe_incident_alerts", target, run_id)
 
 
 SEVERE_INCIDENT_ALERTS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
-from stockade.functions import first_reason, ts_lit
+from stockade.functions import add_position, first_reason, ts_lit
 from stockade.functions.rules import is_empty
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
@@ -60,15 +60,18 @@ FROM c LEFT JOIN f USING (material_code)
 
 
 def insert_missing(changes: DataFrame, materials: DataFrame) -> Outcome:
-    """Insert the first new CREATE per code whose code the master lacks; rerunning inserts nothing."""
+    """Insert the first new CREATE per code whose code the master lacks; rerunning inserts nothing.
+
+    Inserted rows are numbered by seq after the largest material_id.
+    """
     new = changes.where((F.col("action") == "CREATE") & F.col("material_code").isNotNull())
     unseen = new.join(materials.select("material_code"), "material_code", "left_anti")
-    first = unseen.groupBy("material_code").agg(F.min(F.struct("seq", *[c for c in unseen.columns
-                                                                         if c not in ("seq", "material_code")]))
-                                                 .alias("r"))
-    result = first.select("material_code", F.col("r.seq").alias("seq"))
-    rows = first.select("material_code", "r.*")
-    return Outcome(result=result, appended={"logistics_materials": rows})
+    first = unseen.groupBy("material_code").agg(F.min_by(F.struct(*unseen.columns), "seq").alias("r")).select("r.*")
+    last_id = int(materials.agg(F.coalesce(F.max("material_id"), F.lit(0))).first()[0])
+    numbered = add_position(first, [F.col("seq").asc()], "material_id", start=last_id + 1)
+    stamped = numbered.withColumn("created_at", F.col("requested_at")).withColumn("last_updated", F.col("requested_at"))
+    rows = stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in materials.schema])
+    return Outcome(result=numbered.select("material_code", "seq"), appended={"logistics_materials": rows})
 
 
 def run_insert_missing(spark: SparkSession, root: str, target: str | None = None,

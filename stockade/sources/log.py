@@ -18,9 +18,9 @@ class CommitConflict(RuntimeError):
 
 
 class TableLog:
-    """The commits of ``target`` up to the version at which the log was opened."""
+    """The commits of ``target`` up to the version at which the log was opened, or those made before the run ``before``."""
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, before: str | None = None):
         self.spark, self.target = spark, target.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.target}/_log")
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,6 +31,8 @@ class TableLog:
             entries = [json.loads(r["value"]) for r in rows.collect()] if names else []
             # A version without content belongs to a run that is just committing; this run will then fail to add its own.
             self.commits = sorted(entries, key=lambda entry: entry["version"])
+        if before and self.has(before):
+            self.commits = self.commits[:[entry["run_id"] for entry in self.commits].index(before)]
 
     @property
     def version(self) -> int:

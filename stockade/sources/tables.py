@@ -32,14 +32,15 @@ class Tables:
     ``Tables(spark, root).m_user`` reads ``m_user`` once per instance; the
     DataFrame is a plan, not data, so nothing is loaded until an action runs.
     With ``target``, tables are read as the latest commit there left them, and
-    a commit to it fails if another run committed in between.
+    a commit to it fails if another run committed in between.  With ``before``
+    too, they are read as that run found them.
     """
 
     def __init__(self, spark: SparkSession, root: str, target: str | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, before: str | None = None):
         self.spark = spark
         self.root = root
-        self.log = TableLog(spark, target) if target else None
+        self.log = TableLog(spark, target, before) if target else None
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import os
 from datetime import date, datetime
 
-from stockade.operators import accounts, alerts, listings, reports, stock
+from stockade.operators import access, accounts, alerts, health, incidents, listings, reports, stock
 from stockade.operators.routes import date_range
 from stockade.sources import Tables, exports, snapshot
 
@@ -92,3 +92,31 @@ def test_backup_reads_back_unchanged_and_is_recorded_once(spark, sf0001, scratch
         assert copy.exceptAll(source).isEmpty()
     audit = spark.read.parquet(f"{scratch}/runs/*/security_audit_logs__appended").collect()
     assert [(r.action_type, r.new_values) for r in audit] == [("CREATE_BACKUP", f'{{"rows":{len(manifest)}}}')]
+
+
+def test_alerts_documents_and_new_materials_are_written(spark, sf0001, scratch):
+    severe = incidents.run_severe_incident_alerts(spark, sf0001, target=f"{scratch}/i", run_id="severe")
+    audit = spark.read.parquet(f"{scratch}/i/severe/security_audit_logs__appended").collect()
+    assert sorted((r["record_id"], json.loads(r["new_values"])["location"]) for r in audit) == sorted(
+        (r["incident_id"], r["location"]) for r in severe.collect()) != []
+    graded = incidents.run_ingest_graded_incidents(spark, sf0001, target=f"{scratch}/g", run_id="graded")
+    written = spark.read.parquet(f"{scratch}/g/graded/security_audit_logs__appended")
+    new = spark.read.parquet(f"{scratch}/g/graded/emergency_incidents__appended")
+    assert written.where("action_type = 'REPORT_EMERGENCY'").count() == graded.where("accepted").count()
+    assert written.where("action_type = 'EMERGENCY_ALERT'").count() == new.where("severity_level >= 4").count() > 0
+    found = access.run_build_security_alerts(spark, sf0001, target=f"{scratch}/s", run_id="alerts")
+    assert spark.read.parquet(f"{scratch}/s/alerts/security_alerts").count() == found.count() > 0
+    row = health.run_health_document(spark, sf0001, target=f"{scratch}/h", run_id="health").first().asDict()
+    document = json.loads(spark.read.parquet(f"{scratch}/h/health/health_documents__appended").first()["document"])
+    assert list(document) == ["summary", "activity_24h", "table_stats"]
+    assert {k: v for part in document.values() for k, v in part.items()} == row
+
+
+def test_inserted_materials_are_stock_rows_and_go_in_once(spark, sf0001, scratch):
+    before = Tables(spark, sf0001).logistics_materials
+    first = stock.run_insert_missing(spark, sf0001, target=scratch, run_id="first")
+    rows = spark.read.parquet(f"{scratch}/first/logistics_materials__appended")
+    assert rows.columns == before.columns and rows.count() == first.count() > 0
+    last = before.agg({"material_id": "max"}).first()[0]
+    assert sorted(r["material_id"] for r in rows.collect()) == list(range(last + 1, last + 1 + rows.count()))
+    assert stock.run_insert_missing(spark, sf0001, target=scratch, run_id="second").isEmpty()
