@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
 from stockade.functions import first_reason
-from stockade.functions.fold import is_null, keyed_fold
-from stockade.operators.allocation import allocate
-from stockade.operators.material_feed import ACTIONS
+from stockade.functions.scan import running_sum_by_key
+from stockade.operators.allocation import allocate, settle_allocation
+from stockade.operators.material_feed import check_changes, decide_changes
 from stockade.operators.routes import route_efficiency
 from stockade.sources import Tables
 
@@ -33,94 +33,54 @@ def run_allocate_then_route_report(spark: SparkSession, root: str, as_of: dateti
     return allocate_then_route_report(Tables(spark, root), as_of)
 
 
-SHARED_SCHEMA = "source string, seq long, accepted boolean, reason string, stock_after int"
-
-
-def _shared_step(state: dict, e) -> tuple | None:
-    """Holders (kind 0, lowest id first) set the starting stock; then changes and requests in time order."""
-    if e.kind == 0:
-        if "present" not in state:
-            state["present"] = True
-            state["stock"] = None if is_null(e.value) else int(e.value)
-        return None
-    present, stock = state.get("present", False), state.get("stock")
-    reason = None if is_null(e.static_reason) else e.static_reason
-    if e.source == "change":
-        if reason is None:
-            if e.action == "CREATE":
-                reason = "MISSING_FIELD" if e.missing else ("CODE_EXISTS" if present else None)
-                if reason is None:
-                    present, stock = True, (None if is_null(e.value) else int(e.value))
-            elif not present:
-                reason = "CODE_NOT_FOUND"
-            elif e.action == "UPDATE":
-                reason = "MISSING_FIELD" if e.missing else None
-                if reason is None:
-                    stock = None if is_null(e.value) else int(e.value)
-            else:
-                present, stock = False, None
-    elif reason is None:
-        q = e.value
-        if not present:
-            reason = "UNKNOWN_MATERIAL"
-        elif is_null(q) or q <= 0:
-            reason = "BAD_QUANTITY"
-        elif stock is None:
-            reason = "NO_STOCK_VALUE"
-        elif stock < q:
-            reason = "INSUFFICIENT_STOCK"
-        elif not is_null(e.late_reason):
-            reason = e.late_reason
-        else:
-            stock -= int(q)
-    state["present"], state["stock"] = present, stock
-    return (e.source, int(e.seq), reason is None, reason, stock if present else None)
-
-
 def material_feed_then_allocation(tables: Tables) -> DataFrame:
-    """Stock-master changes and allocation requests folded per code in one time order.
+    """Stock-master changes and allocation requests against one stock, in time order.
 
-    Both feeds are merged per material code and ordered by request time
-    (changes before requests at the same instant, then seq).  A CREATE or
-    UPDATE sets the stock to its new value, a DELETE removes the code, and a
-    request is decided by the allocation rules against the stock at that
-    moment.  The checks needing no state are computed by Spark first; the
-    fold walks each code's rows in one sorted pass per partition.
+    Both feeds are ordered by request time (changes before requests at the same instant, then seq), and each follows
+    its own job's rules: a request is served by the row that holds its code at that moment, the lowest id first, and a
+    row that an order refers to is not deleted.  An accepted CREATE or UPDATE sets its row's stock, so the requests between
+    two of them share one amount and are allocated like those of one material.  ``stock_after`` is what a request left of
+    its row's stock, or what a change set it to; it is NULL for DELETEs, rejected changes and unknown codes.
     """
-    levels = tables.security_levels.select(F.col("level_id").alias("security_level_id"), F.lit(True).alias("_lvl"))
-    changes = tables.material_changes.join(F.broadcast(levels), "security_level_id", "left").select(
-        F.lit("change").alias("source"), "seq", "requested_at", F.lit(0).alias("order_key"), "material_code",
-        "action", F.col("current_stock").cast("long").alias("value"),
-        first_reason((F.col("_lvl").isNull(), "BAD_LEVEL"),
-                     (~F.col("action").isin(*ACTIONS) | F.col("action").isNull(), "BAD_ACTION")).alias("static_reason"),
-        (F.col("material_code").isNull() | F.col("material_name").isNull() | F.col("category").isNull()
-         | F.col("unit").isNull()).alias("missing"),
-        F.lit(None).cast("string").alias("late_reason"))
+    changes = check_changes(tables.material_changes, tables.security_levels).select(
+        F.lit("change").alias("source"), F.struct("requested_at", F.lit(0).alias("request"), "seq").alias("at"), "seq",
+        "material_code", "action", "static_reason", "missing", F.col("current_stock").cast("long").alias("value"))
     late = first_reason(
         (F.col("priority_level").isNotNull() & ~F.col("priority_level").between(1, 5), "BAD_PRIORITY"),
         (F.col("origin_location").isNull() | F.col("destination_location").isNull()
          | F.col("required_date").isNull(), "MISSING_FIELD"))
     requests = tables.order_requests.select(
-        F.lit("request").alias("source"), "seq", "requested_at", F.lit(1).alias("order_key"), "material_code",
-        F.lit(None).cast("string").alias("action"), F.col("quantity").cast("long").alias("value"),
-        F.lit(None).cast("string").alias("static_reason"), F.lit(False).alias("missing"), late.alias("late_reason"))
-    events = changes.unionByName(requests)
-    held = tables.logistics_materials.select(
-        F.lit("holder").alias("source"), F.col("material_id").alias("seq"),
-        F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(0).alias("order_key"), "material_code",
-        F.lit(None).cast("string").alias("action"), F.col("current_stock").cast("long").alias("value"),
-        F.lit(None).cast("string").alias("static_reason"), F.lit(False).alias("missing"),
-        F.lit(None).cast("string").alias("late_reason"))
-    keyed = events.where(F.col("material_code").isNotNull()).withColumn("kind", F.lit(1)).unionByName(
-        held.withColumn("kind", F.lit(0)))
-    folded = keyed_fold(keyed, "material_code", ["kind", "requested_at", "order_key", "seq"], SHARED_SCHEMA,
-                        dict, _shared_step)
-    orphan = events.where(F.col("material_code").isNull()).select(
-        "source", "seq", F.lit(False).alias("accepted"),
-        F.coalesce("static_reason", F.when(F.col("source") == "request", F.lit("UNKNOWN_MATERIAL"))
-                   .when(F.col("action") == "CREATE", F.lit("MISSING_FIELD")).otherwise(F.lit("CODE_NOT_FOUND")))
-        .alias("reason"), F.lit(None).cast("int").alias("stock_after"))
-    return folded.unionByName(orphan)
+        F.lit("request").alias("source"), F.struct("requested_at", F.lit(1).alias("request"), "seq").alias("at"), "seq",
+        "material_code", F.lit("REQUEST").alias("action"), F.lit(None).cast("string").alias("static_reason"),
+        F.lit(False).alias("missing"), F.col("quantity").cast("long").alias("value"), late.alias("late_reason"))
+    decided = decide_changes(changes.unionByName(requests, allowMissingColumns=True), tables.logistics_materials,
+                             tables.transportation_orders).checkpoint()
+
+    sets = F.col("reason").isNull() & F.col("action").isin("CREATE", "UPDATE")
+    on_rows = decided.where(F.col("material_id").isNotNull()).withColumn("_set", F.when(sets, 1).otherwise(0))
+    periods = running_sum_by_key(on_rows, "material_id", ["at"], "_set", "_period").withColumn(
+        "period", F.struct("material_id", "_period"))
+    start = periods.where("_set = 1").select("period", F.col("value").alias("stock")).unionByName(
+        tables.logistics_materials.select(F.struct("material_id", F.lit(0).cast("long").alias("_period")).alias("period"),
+                                          F.col("current_stock").cast("long").alias("stock")))
+    asked = periods.where("source = 'request'").select("period", "at", "seq", "value", "late_reason").join(
+        start, "period", "left").checkpoint()
+    eligible = asked.where("value > 0 AND stock IS NOT NULL AND late_reason IS NULL").select(
+        F.col("period").alias("material_id"), F.col("at").alias("seq"), F.col("value").alias("quantity"))
+    taken = settle_allocation(eligible, start.where("stock IS NOT NULL").select(F.col("period").alias("material_id"), "stock"))
+    marked = asked.join(taken.select(F.col("seq.seq").alias("seq"), F.lit(True).alias("took")), "seq", "left").withColumn(
+        "_used", F.when(F.col("took"), F.col("value")).otherwise(0))
+    left = running_sum_by_key(marked, "period", ["at"], "_used", "used").withColumn("left", F.col("stock") - F.col("used"))
+    reason = F.when(F.col("took"), F.lit(None)).otherwise(first_reason(
+        (F.col("value").isNull() | (F.col("value") <= 0), "BAD_QUANTITY"), (F.col("stock").isNull(), "NO_STOCK_VALUE"),
+        (F.col("left") < F.col("value"), "INSUFFICIENT_STOCK"), (F.col("late_reason") == "BAD_PRIORITY", "BAD_PRIORITY"),
+        (F.lit(True), "MISSING_FIELD")))
+    served = left.select(F.lit("request").alias("source"), "seq", reason.alias("reason"), F.col("left").alias("stock_after"))
+    unserved = decided.where("source = 'request' AND material_id IS NULL").select(
+        "source", "seq", F.lit("UNKNOWN_MATERIAL").alias("reason"), F.lit(None).cast("long").alias("stock_after"))
+    changed = decided.where("source = 'change'").select("source", "seq", "reason", F.when(sets, F.col("value")).alias("stock_after"))
+    return changed.unionByName(served).unionByName(unserved).select(
+        "source", "seq", F.col("reason").isNull().alias("accepted"), "reason", F.col("stock_after").cast("int").alias("stock_after"))
 
 
 def run_material_feed_then_allocation(spark: SparkSession, root: str) -> DataFrame:
