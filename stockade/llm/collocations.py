@@ -30,6 +30,9 @@ NO_LANGUAGE = "und"
 BUCKET_BITS = 27
 PART_BITS = 16
 TEXT_BYTES = 1 << 21
+#: Different windows that a task holds before it gives their counts, and rows that it gives at once.
+HELD_ROWS = 1 << 20
+GIVEN_ROWS = 1 << 16
 #: Sentence marks and line breaks end a piece; words are what spaces and tabs leave of it.
 PIECE_END = ~byte_class([(ord(c), ord(c)) for c in ".,;:!?"] + [(0x0A, 0x0D)])
 WORD = byte_class([(0x20, 0x20), (0x09, 0x0D)] + [(ord(c), ord(c)) for c in ".,;:!?"])
@@ -116,10 +119,53 @@ def frequent_buckets(texts: DataFrame, least: int, known: list[dict[int, bytes]]
     return {r["part"]: bytes(r["bits"]) for r in found}
 
 
+class WindowCounts:
+    """Counts of windows over many blocks of texts; languages and words are numbered as they come."""
+
+    def __init__(self, longest: int):
+        self.names = [f"w{i + 1}" for i in range(longest)]
+        self.clear()
+
+    def clear(self) -> None:
+        self.languages: dict[str, int] = {}
+        self.words: dict[bytes, int] = {}
+        self.parts: list[pa.Table] = []
+
+    def add(self, languages: pa.Array, language: np.ndarray, texts: pa.Array, columns: list[np.ndarray]) -> None:
+        """Count the windows of a block; `language` and `columns` hold places in `languages` and `texts`, or -1 for no word."""
+        counted = pa.table([language, *columns], ["lang", *self.names]).group_by(["lang", *self.names], use_threads=False).aggregate([([], "count_all")])
+        places = [counted[c].to_numpy() for c in self.names]
+        used = np.unique(np.concatenate(places))
+        used = used[used >= 0]
+        number = np.full(len(texts) + 1, -1)  # the last place stands for no word
+        number[used] = [self.words.setdefault(x, len(self.words)) for x in texts.take(pa.array(used)).to_pylist()]
+        known = np.array([self.languages.setdefault(x, len(self.languages)) for x in languages.to_pylist()], np.int64)
+        self.parts.append(pa.table([known[counted["lang"].to_numpy()], *(number[x] for x in places), counted["count_all"]], ["lang", *self.names, "n"]))
+
+    def rows(self) -> int:
+        return sum(map(len, self.parts))
+
+    def merge(self) -> None:
+        if len(self.parts) > 1:
+            keys = ["lang", *self.names]
+            self.parts = [pa.concat_tables(self.parts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])]
+
+    def take(self) -> Iterator[pa.RecordBatch]:
+        """Give all counts, with languages and words as text, and start again."""
+        self.merge()
+        languages, texts = pa.array(list(self.languages), pa.string()), pa.array(list(self.words), pa.binary()).cast(pa.string())
+        for batch in (b for part in self.parts for b in part.to_batches(max_chunksize=GIVEN_ROWS)):
+            places = [batch[c].to_numpy() for c in self.names]
+            yield pa.RecordBatch.from_arrays([languages.take(batch["lang"]), *(texts.take(pa.array(x, mask=x < 0)) for x in places), batch["n"]], ["lang", *self.names, "n"])
+        self.clear()
+
+
 def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """(lang, w1, w2, ..., n): how often each padded window starts, counted within blocks of texts.
+    """(lang, w1, w2, ..., n): how often each padded window starts, counted within partitions.
 
-    A window ends early where the next run cannot be frequent, and a word that cannot be frequent leaves it empty.
+    A window ends early where the next run cannot be frequent, and a word that cannot be frequent leaves it empty. More
+    windows are frequent in a larger table, but a partition gives each of them once, however often it occurs there; only
+    one with more than `HELD_ROWS` different windows gives its counts in parts.
     """
     names = [f"w{i + 1}" for i in range(longest)]
     known: list[dict[int, bytes]] = []
@@ -130,6 +176,7 @@ def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     @tidy
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [unpacked(parts) for parts in shared.value]
+        counts = WindowCounts(longest)
         for batch in batches:
             languages = batch["lang"].dictionary_encode().dictionary
             for found, language, goes_on in read_words(batch):
@@ -138,9 +185,12 @@ def longest_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
                 coded = text.dictionary_encode()
                 number = coded.indices.to_numpy().astype(np.int64)
                 columns = [np.where(may, shifted(number, i, -1), -1) for i, (may, _) in enumerate(open_runs(found, goes_on, tables, longest))]
-                counted = pa.table([language, *columns], ["lang", *names]).group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")])
-                taken = [coded.dictionary.cast(pa.large_string()).take(pa.array(x, mask=x < 0)) for x in (counted[c].to_numpy() for c in names)]
-                yield pa.RecordBatch.from_arrays([languages.take(counted["lang"].combine_chunks()), *[x.cast(pa.string()) for x in taken], counted["count_all"].combine_chunks()], ["lang", *names, "n"])
+                counts.add(languages, language, coded.dictionary, columns)
+                if counts.rows() > HELD_ROWS:
+                    counts.merge()
+                    if counts.rows() > HELD_ROWS // 2:
+                        yield from counts.take()
+        yield from counts.take()
 
     return texts.mapInArrow(each, f"lang string, {', '.join(f'{c} string' for c in names)}, n long")
 
