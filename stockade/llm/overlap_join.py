@@ -25,6 +25,9 @@ from stockade.llm.text import NON_SPACE, blocks, lower_ascii, utf8_buffer, words
 WORDS = 4
 PERCENT = 85
 ORDERING_TEXTS = 8_000
+#: N-grams that a task holds while it counts them, and the most whose counts every task gets.
+HELD_GRAMS = 1 << 21
+COMMON_GRAMS = 1 << 20
 
 
 def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -58,21 +61,35 @@ def least_difference(one: bytes, other: bytes) -> int:
 
 
 def common_grams(texts: DataFrame, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that occur in three or more of about `rows` texts, and in how many.
+    """N-grams that several texts share, and about how many do; the most frequent ones, if there are many.
 
-    They only set the order in which n-grams are multiplied, frequent ones last; results do not depend on them.
+    All texts are counted, in parts of at most `rows`, and an n-gram counts where a part holds it twice. So one that a
+    given number of texts share is found in a large table too. The counts only set the order in which n-grams are
+    multiplied, frequent ones last; results do not depend on them.
     """
-    share = rows / max(rows, texts.count())
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1])], ["gram", "n"])
 
     @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
         for batch in batches:
-            found = list(gram_sets(batch["text"], size))
-            grams, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
-
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003
-    found = texts.filter(drawn).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter("n >= 3").toPandas()
+            for own in gram_sets(batch["text"], size):
+                held.append(own)
+                total += len(own)
+                if len(held) >= rows or total >= HELD_GRAMS:
+                    yield repeated(held)
+                    held, total = [], 0
+        yield repeated(held)
+
+    counts = stored(texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter("n >= 3"))
+    least, known = 3, 0
+    for power, grams in counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*")).orderBy(F.desc("power")).collect():
+        if (known := known + grams) > COMMON_GRAMS:
+            least = 2 ** (power + 1)
+            break
+    found = counts.filter(F.col("n") >= least).toPandas()
     grams = found["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], found["n"].to_numpy(np.int64)[order]
@@ -158,8 +175,8 @@ def grouped(documents: DataFrame, size: int, percent: int, ordering_texts: int)
     column = Window.partitionBy("gram").orderBy("place", "key")
     whole = column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spot = F.struct("key", "place")
-    product = (rows.select(F.posexplode("rare").alias("at", "gram"), "key", "n")
-               .select("gram", "key", (F.col("at").cast("long") * (1 << 32) + F.col("n")).alias("place"))
+    product = (rows.select(F.posexplode("rare").alias("at", "gram"), "rare", "key", "n")
+               .select("gram", F.get("rare", F.col("at") - 1).alias("before"), "key", (F.col("at").cast("long") * (1 << 32) + F.col("n")).alias("place"))
                .withColumn("few", F.min("key").over(whole) == F.max("key").over(whole))
                .withColumn("near", F.array(F.first(spot).over(whole), F.lag(spot, 1).over(column), F.lag(spot, 2).over(column))))
     shared = stored(product.filter(~F.col("few")).drop("few"))
@@ -169,12 +186,13 @@ def grouped(documents: DataFrame, size: int, percent: int, ordering_texts: int)
     links = stored(overlapping(tried, documents, rows, size, percent))
     names = components(links)
 
-    placed = stored(shared.select("gram", "key", "place").distinct().join(names.withColumnRenamed("node", "key"), "key", "left")
+    placed = stored(shared.select("gram", "before", "key", "place").distinct().join(names.withColumnRenamed("node", "key"), "key", "left")
                     .withColumn("component", F.coalesce("component", "key")))
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("gram")
     left = placed.join(apart, "gram")
-    right = left.select("gram", F.col("key").alias("other"), F.col("place").alias("spot"), F.col("component").alias("beyond"))
-    rest = stored(left.join(right, (left["gram"] == right["gram"]) & (F.col("component") < F.col("beyond")) & may_link("place", "spot", percent))
+    right = left.select("gram", F.col("before").alias("prior"), F.col("key").alias("other"), F.col("place").alias("spot"), F.col("component").alias("beyond"))
+    first = F.coalesce(F.col("before") != F.col("prior"), F.lit(True))  # a pair that also shares the n-gram before has been found there
+    rest = stored(left.join(right, (left["gram"] == right["gram"]) & (F.col("component") < F.col("beyond")) & first & may_link("place", "spot", percent))
             .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
     more = stored(overlapping(rest, documents, rows, size, percent))
     if not more.isEmpty():

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -69,6 +70,35 @@ def test_overlap_join_equals_all_pairs(documents, rows):
     same(found, [(r[0], len(s), first[n] if s else r[0]) for r, s, n in zip(rows, sets, name)])
 
 
+def test_chains_of_edited_copies_equal_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(4):
+        words = sentence(rng, 200).split()
+        for _ in range(20):
+            own = list(words)
+            for i in rng.sample(range(200), rng.randint(1, 7)):
+                own[i] = sentence(rng, 1)
+            texts.append(" ".join(own))
+    sets = [grams(t, 4) for t in texts]
+    name = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 85 * len(one | sets[j]):
+                name = [min(name[i], name[j]) if x in (name[i], name[j]) else x for x in name]
+    found = overlap_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(name)) and 4 < len(set(name)) < len(texts)
+
+
+def test_ngrams_of_a_few_texts_are_known_in_a_large_table(spark):
+    rng = random.Random(12)
+    passage = sentence(rng, 30)
+    texts = [(sentence(rng, 20) + (" " + passage if i % 50 < 2 else ""),) for i in range(600)]
+    known, often = overlap_join.common_grams(spark.createDataFrame(texts, "text string").coalesce(1), 4, 60)
+    shared = np.concatenate(list(overlap_join.gram_sets(pa.array([passage]), 4)))
+    assert np.isin(shared, known).all() and often.min() >= 3
+
+
 @pytest.mark.parametrize("size", [0, 1, 60, 5000])
 def test_parities_never_tell_more_than_the_difference(size):
     rng = np.random.default_rng(size)
