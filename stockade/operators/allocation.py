stream_stock_allocation: move whole requests once

Symptom: One batch of 340,000 requests wrote 225 MB of shuffle data, about three times the size of its tables.
Evidence: Whole requests, with places, dates and drivers, were shuffled five times at 26 to 34 MB each, although only the material, the quantity and the order of arrival decide.
Fix: Settle the stock on those columns alone and join the decisions to the requests once, by seq.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 754 s, shuffle 2.08 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.41 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 153 -> 170 MB; at 6 GB of input CPU 2278 -> 1644 s, shuffle 14.05 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.88 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 277 -> 310 MB; with hot keys, at 1 GB of input CPU 759 -> 676 s, shuffle 1.96 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.40 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 153 -> 170 MB.

@@ -84,44 +84,41 @@ def settle_allocation(eligible: DataFrame, start: DataFrame) -> DataFrame:
 
 def allocate(requests: DataFrame, materials: DataFrame, orders: DataFrame, levels: DataFrame,
              as_of: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Per-request decisions (full rows, with order ids) and the accepted material quantities."""
+    """Per-request decisions (full rows, with order ids) and the accepted material quantities.
+
+    Only the columns that decide are joined and sorted by material.  The whole requests are moved once, when the
+    decisions are joined to them.
+    """
     codes = material_by_code(materials)
-    req = requests.join(codes, "material_code", "left")
-    static = first_reason(
-        (F.col("material_id").isNull(), "UNKNOWN_MATERIAL"),
-        (F.col("quantity").isNull() | (F.col("quantity") <= 0), "BAD_QUANTITY"),
-        (F.col("start_stock").isNull(), "NO_STOCK_VALUE"))
     late = first_reason(
         (F.col("priority_level").isNotNull() & ~F.col("priority_level").between(1, 5), "BAD_PRIORITY"),
         (F.col("origin_location").isNull() | F.col("destination_location").isNull()
          | F.col("required_date").isNull(), "MISSING_FIELD"))
-    req = req.withColumn("_static", static).withColumn("_late", late).checkpoint()
-    eligible = req.where(F.col("_static").isNull() & F.col("_late").isNull())
-    start = codes.where(F.col("start_stock").isNotNull()).select(
-        "material_id", F.col("start_stock").alias("stock")).join(
-        eligible.select("material_id").distinct(), "material_id", "left_semi")
+    asked = requests.select("seq", "material_code", "quantity", late.alias("_late")).join(
+        codes, "material_code", "left").drop("material_code").checkpoint()
+    eligible = asked.where("quantity > 0 AND start_stock IS NOT NULL AND _late IS NULL")
+    start = eligible.select("material_id", F.col("start_stock").alias("stock")).distinct()
     accepted = settle_allocation(eligible, start).withColumn("_acc", F.lit(True))
-    marked = req.join(accepted, ["material_id", "seq"], "left").withColumn(
+    marked = asked.join(accepted, ["material_id", "seq"], "left").withColumn(
         "_took", F.when(F.col("_acc"), F.col("quantity")).otherwise(F.lit(0)))
-    known = marked.where(F.col("material_id").isNotNull())
-    scanned = running_sum_by_key(known, "material_id", ["seq"], "_took", "_used")
-    scanned = scanned.unionByName(marked.where(F.col("material_id").isNull()).withColumn("_used", F.lit(None)
-                                                                                        .cast("long")))
+    scanned = running_sum_by_key(marked, "material_id", ["seq"], "_took", "_used")
     stock_after = (F.col("start_stock") - F.col("_used")).cast("int")
-    reason = F.when(F.col("_static").isNotNull(), F.col("_static")).when(F.col("_acc"), F.lit(None)).when(
-        (stock_after + F.col("_took")) < F.col("quantity"), F.lit("INSUFFICIENT_STOCK")).otherwise(
-        F.coalesce(F.col("_late"), F.lit("INSUFFICIENT_STOCK")))
-    decided = scanned.withColumn("stock_after", stock_after).withColumn("reason", reason).withColumn(
-        "accepted", F.coalesce(F.col("_acc"), F.lit(False)))
+    refused = first_reason(
+        (F.col("material_id").isNull(), "UNKNOWN_MATERIAL"),
+        (F.col("quantity").isNull() | (F.col("quantity") <= 0), "BAD_QUANTITY"),
+        (F.col("start_stock").isNull(), "NO_STOCK_VALUE"),
+        (stock_after < F.col("quantity"), "INSUFFICIENT_STOCK"))
+    reason = F.when(F.col("_acc").isNull(), F.coalesce(refused, F.col("_late")))
+    decisions = scanned.select("seq", "material_id", "material_level", stock_after.alias("stock_after"),
+                               reason.alias("reason"), F.coalesce("_acc", F.lit(False)).alias("accepted")).checkpoint()
     base = orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("b")).first()["b"]
-    numbered = add_position(decided.where("accepted").select("seq"), [F.col("seq").asc()], "order_id",
+    numbered = add_position(decisions.where("accepted").select("seq"), [F.col("seq").asc()], "order_id",
                             start=int(base) + 1)
-    out = decided.join(numbered, "seq", "left").withColumn(
+    out = requests.join(decisions, "seq").join(numbered, "seq", "left").withColumn(
         "order_number", F.when(F.col("order_id").isNotNull(), F.concat(
             F.lit("TO-"), F.date_format("requested_at", "yyyyMMdd"), F.lit("-"), F.col("order_id").cast("string"))))
-    used = accepted.join(req.select("material_id", "seq", "quantity"), ["material_id", "seq"]).groupBy(
-        "material_id").agg(F.sum("quantity").alias("allocated"))
-    return out.checkpoint(), used.checkpoint()  # several tables are written from them
+    out = out.checkpoint()  # several tables are written from it
+    return out, out.where("accepted").groupBy("material_id").agg(F.sum("quantity").alias("allocated"))
 
 
 def allocate_stock(tables: Tables, as_of: datetime = DEFAULT_AS_OF, requests: DataFrame | None = None,

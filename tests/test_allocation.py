@@ -5,6 +5,8 @@ from datetime import date, datetime
 
 import pytest
 
+from stockade.functions.scan import running_sum_by_key
+from stockade.operators import allocation
 from stockade.operators.allocation import allocate, settle_allocation
 from stockade.sources import Tables
 
@@ -75,3 +77,19 @@ def test_full_rules_on_odd_rows(spark, odd):
     reqs = [r.asDict() for r in t.order_requests.collect()]
     base = t.transportation_orders.agg({"order_id": "max"}).first()[0]
     assert got == model(reqs, mats, base)
+
+
+def test_only_deciding_columns_are_sorted_by_material(spark, odd, monkeypatch):
+    """The other columns of a request wait for the one join at the end, and are all in the decided rows."""
+    seen = []
+
+    def scan(rows, *args):
+        seen.append(set(rows.columns))
+        return running_sum_by_key(rows, *args)
+
+    monkeypatch.setattr(allocation, "running_sum_by_key", scan)
+    t = Tables(spark, odd)
+    decided, _ = allocate(t.order_requests, t.logistics_materials, t.transportation_orders, t.security_levels)
+    whole = {"requested_at", "origin_location", "destination_location", "required_date", "assigned_driver", "created_by"}
+    assert seen and not any(columns & whole for columns in seen)
+    assert whole <= set(decided.columns)
