allocate_stock: sort requests once for all phases

Symptom: Settling 340,000 requests wrote 225 MB of shuffle data and read 267 MB, for tables of 70 MB. The change before this one, which moves whole requests once, left 131 MB written, measured on the same work run as a stream.
Evidence: Each phase of the allocation shuffled the open requests four times: to look up the stock, to sort them again, to add them up and to find where the phase ends.
Fix: Sort the requests once by material and seq. A phase keeps the stock on the row and finds its end with a running minimum over the same shuffled rows, and the table that carries values from range to range needs no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 837 -> 646 s, shuffle 2.08 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.28 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 153 -> 170 MB; at 6 GB of input CPU 2284 -> 1535 s, shuffle 14.05 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.50 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 277 -> 310 MB; with hot keys, at 1 GB of input CPU 819 -> 635 s, shuffle 1.96 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.28 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 153 -> 170 MB.

@@ -19,7 +19,11 @@ from stockade.session import ensure_checkpoint_dir
 PID = "_scan_pid"
 
 
-def _ranged(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def in_ranges(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The rows in ranges of (``key``, ``order``), with the number of their range as ``PID``.
+
+    Any part of these rows can be scanned by ``running_sum`` and ``running_min`` without sorting the table again.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
     # Checkpointed so the partition of every row is fixed for the passes below.
@@ -28,11 +32,9 @@ def _ranged(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 def _borders(ranged: DataFrame, key: str, order: list[str], partial: Column) -> DataFrame:
     """Per partition: its first key, its last key and ``partial`` over the last key's rows."""
-    first_last = ranged.groupBy(PID).agg(F.min(F.struct(F.col(key).alias("k"))).alias("fk"),
-                                         F.max(F.struct(F.col(key).alias("k"))).alias("lk"))
-    per_key = ranged.groupBy(PID, key).agg(partial.alias("part"))
-    return (first_last.select(PID, F.col("fk.k").alias("first_key"), F.col("lk.k").alias("last_key"))
-            .join(per_key.withColumnRenamed(key, "last_key"), [PID, "last_key"], "left"))
+    per_key = ranged.groupBy(PID, F.col(key).alias("k")).agg(partial.alias("part"))
+    ends = per_key.groupBy(PID).agg(F.min(F.struct("k")).alias("first"), F.max(F.struct("k", "part")).alias("last"))
+    return ends.select(PID, F.col("first.k").alias("first_key"), F.col("last.k").alias("last_key"), "last.part")
 
 
 def _carried(borders: DataFrame, combine: Column) -> DataFrame:
@@ -46,11 +48,8 @@ def _carried(borders: DataFrame, combine: Column) -> DataFrame:
     return so_far.select(PID, "first_key", F.when(reaches, F.lag("_so_far").over(along)).alias("_in"))
 
 
-def running_sum_by_key(df: DataFrame, key: str, order: list[str], value: str, name: str,
-                       inclusive: bool = True) -> DataFrame:
-    """``name`` = sum of ``value`` over the rows of the same key up to this row
-    (``inclusive``) or strictly before it, in ``order``."""
-    ranged = _ranged(df, key, order)
+def running_sum(ranged: DataFrame, key: str, order: list[str], value: str, name: str, inclusive: bool = True) -> DataFrame:
+    """As ``running_sum_by_key``, over rows that ``in_ranges`` has put in order; they keep their ``PID``."""
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(PID, key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
                .rowsBetween(Window.unboundedPreceding, frame_end))
@@ -59,7 +58,24 @@ def running_sum_by_key(df: DataFrame, key: str, order: list[str], value: str, na
     out = ranged.join(F.broadcast(incoming), PID, "left")
     carried = F.when(F.col(key).eqNullSafe(F.col("first_key")), F.coalesce(F.col("_in"), F.lit(0))).otherwise(0)
     local = F.coalesce(F.sum(value).over(local_w), F.lit(0))
-    return out.withColumn(name, local + carried).drop(PID, "first_key", "_in")
+    return out.withColumn(name, local + carried).drop("first_key", "_in")
+
+
+def running_min(ranged: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """``name`` = the smallest ``value`` among the rows of the same key up to this one, over rows from ``in_ranges``."""
+    local_w = (Window.partitionBy(PID, key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    incoming = _carried(_borders(ranged, key, order, F.min(value)), F.min("part"))
+    carried = F.when(F.col(key).eqNullSafe(F.col("first_key")), F.col("_in"))
+    return (ranged.join(F.broadcast(incoming), PID, "left")
+            .withColumn(name, F.least(F.min(value).over(local_w), carried)).drop("first_key", "_in"))
+
+
+def running_sum_by_key(df: DataFrame, key: str, order: list[str], value: str, name: str,
+                       inclusive: bool = True) -> DataFrame:
+    """``name`` = sum of ``value`` over the rows of the same key up to this row
+    (``inclusive``) or strictly before it, in ``order``."""
+    return running_sum(in_ranges(df, key, order), key, order, value, name, inclusive).drop(PID)
 
 
 def previous_value_by_key(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
@@ -67,7 +83,7 @@ def previous_value_by_key(df: DataFrame, key: str, order: list[str], value: str,
 
     Wrap a nullable value in a struct to get the plain previous row instead.
     """
-    ranged = _ranged(df, key, order)
+    ranged = in_ranges(df, key, order)
     sort = [F.col(c).asc_nulls_first() for c in order]
     local_w = Window.partitionBy(PID, key).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
     ordkey = F.struct(*[F.col(c) for c in order])
@@ -83,7 +99,7 @@ def previous_value_by_key(df: DataFrame, key: str, order: list[str], value: str,
 def running_max(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """``name`` = the largest ``value`` among the rows up to this one in ``order``, over the whole table."""
     whole = "_scan_whole"
-    ranged = _ranged(df.withColumn(whole, F.lit(0)), whole, [order])
+    ranged = in_ranges(df.withColumn(whole, F.lit(0)), whole, [order])
     local_w = (Window.partitionBy(PID).orderBy(F.col(order).asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     incoming = _carried(_borders(ranged, whole, [order], F.max(value)), F.max("part"))

@@ -13,7 +13,8 @@ not a running sum, but a few phases of running sums settle it exactly:
 3. Stock never grows, so later requests above the stock left are rejected at
    once; the others enter the next phase.  Each phase lowers the power of two,
    so integer stock needs at most 31 phases, whatever the number of requests.
-   The running sums split a hot material over many tasks.
+   The running sums split a hot material over many tasks.  The requests are
+   sorted once; every phase scans what is left of them in that order.
 
 Finally one more keyed running sum of accepted quantities gives every
 request's stock after it, which also decides whether a request failing the
@@ -30,10 +31,9 @@ from pyspark.sql import functions as F
 
 from stockade import DEFAULT_AS_OF
 from stockade.functions import add_position, first_reason
-from stockade.functions.scan import running_sum_by_key
+from stockade.functions.scan import PID, in_ranges, running_min, running_sum
 from stockade.operators.audit import audit_rows, json_object
 from stockade.outcome import Outcome
-from stockade.session import ensure_checkpoint_dir
 from stockade.sources import Tables
 from stockade.sources.commit import committed
 
@@ -47,39 +47,43 @@ def material_by_code(materials: DataFrame) -> DataFrame:
 
 
 def allocation_phase(undecided: DataFrame) -> DataFrame:
-    """Add ``took`` (accepted in this phase) and ``end`` (seq that ends the material's phase, NULL if none does).
+    """Add ``took`` (accepted in this phase) and set ``stock`` to what the phase left (NULL before the request that ends it).
 
-    ``undecided``: material_id, seq, quantity and stock, with 0 < quantity <= stock.
+    ``undecided``: rows from ``in_ranges`` with material_id, seq, quantity and stock, and 0 < quantity <= stock.
     """
     power = F.expr("shiftleft(1L, length(bin(stock)) - 1)")
     sized = undecided.withColumn("small", F.when(F.col("quantity") < power, F.col("quantity")).otherwise(0).cast("long"))
-    summed = running_sum_by_key(sized, "material_id", ["seq"], "small", "used")
+    summed = running_sum(sized, "material_id", ["seq"], "small", "used")
     left, small = F.col("stock") - F.col("used"), F.col("small") > 0
-    ends = summed.where(F.when(small, left < power).otherwise(F.col("quantity") <= left)).groupBy("material_id").agg(
-        F.min("seq").alias("end"))
-    before = F.col("end").isNull() | (F.col("seq") < F.col("end"))
-    return summed.join(ends, "material_id", "left").select(
-        "material_id", "seq", "quantity", "stock", "end",
-        ((small & before) | F.coalesce(F.col("seq") == F.col("end"), F.lit(False))).alias("took"))
+    ending = F.when(small, F.when(left < power, left)).when(F.col("quantity") <= left, left - F.col("quantity"))
+    stops = summed.withColumn("stop", F.when(ending.isNotNull(), F.struct("seq", ending.alias("left"))))
+    ended = running_min(stops, "material_id", ["seq"], "stop", "end")
+    took = (small & F.col("end").isNull()) | F.col("end.seq").eqNullSafe(F.col("seq"))
+    return ended.select(PID, "material_id", "seq", "quantity", took.alias("took"), F.col("end.left").alias("stock"))
 
 
-def settle_allocation(eligible: DataFrame, start: DataFrame) -> DataFrame:
-    """(material_id, seq) of the accepted eligible requests.
+def settle_in_ranges(undecided: DataFrame) -> DataFrame:
+    """(material_id, seq) of the accepted requests among rows from ``in_ranges``.
 
-    ``eligible``: material_id, seq, quantity (> 0).  ``start``: material_id, stock.
+    ``undecided``: material_id, seq, quantity (> 0) and the material's stock at the start.
     """
-    ensure_checkpoint_dir(eligible.sparkSession)
-    stock = start.select("material_id", F.col("stock").cast("long").alias("stock"))
-    undecided = eligible.select("material_id", "seq", "quantity")
     accepted = undecided.select("material_id", "seq").limit(0)
     while True:
-        phase = allocation_phase(undecided.join(stock, "material_id").where("quantity <= stock")).checkpoint()
+        phase = allocation_phase(undecided.where("quantity <= stock")).checkpoint()
         if phase.isEmpty():
             return accepted
         accepted = accepted.unionByName(phase.where("took").select("material_id", "seq"))
-        stock = phase.groupBy("material_id").agg(
-            (F.max("stock") - F.sum(F.when(F.col("took"), F.col("quantity")).otherwise(0))).alias("stock"))
-        undecided = phase.where("seq > end").select("material_id", "seq", "quantity")
+        undecided = phase.where("NOT took").drop("took")
+
+
+def settle_allocation(eligible: DataFrame, start: DataFrame) -> DataFrame:
+    """(material_id, seq) of the accepted eligible requests.
+
+    ``eligible``: material_id, seq, quantity (> 0).  ``start``: material_id, stock.
+    """
+    stock = start.select("material_id", F.col("stock").cast("long").alias("stock"))
+    asked = eligible.select("material_id", "seq", "quantity").join(stock, "material_id").where("quantity <= stock")
+    return settle_in_ranges(in_ranges(asked, "material_id", ["seq"]))
 
 
 def allocate(requests: DataFrame, materials: DataFrame, orders: DataFrame, levels: DataFrame,
@@ -94,14 +98,14 @@ def allocate(requests: DataFrame, materials: DataFrame, orders: DataFrame, level
         (F.col("priority_level").isNotNull() & ~F.col("priority_level").between(1, 5), "BAD_PRIORITY"),
         (F.col("origin_location").isNull() | F.col("destination_location").isNull()
          | F.col("required_date").isNull(), "MISSING_FIELD"))
-    asked = requests.select("seq", "material_code", "quantity", late.alias("_late")).join(
-        codes, "material_code", "left").drop("material_code").checkpoint()
+    asked = in_ranges(requests.select("seq", "material_code", "quantity", late.alias("_late")).join(
+        codes, "material_code", "left").drop("material_code"), "material_id", ["seq"])
     eligible = asked.where("quantity > 0 AND start_stock IS NOT NULL AND _late IS NULL")
-    start = eligible.select("material_id", F.col("start_stock").alias("stock")).distinct()
-    accepted = settle_allocation(eligible, start).withColumn("_acc", F.lit(True))
-    marked = asked.join(accepted, ["material_id", "seq"], "left").withColumn(
-        "_took", F.when(F.col("_acc"), F.col("quantity")).otherwise(F.lit(0)))
-    scanned = running_sum_by_key(marked, "material_id", ["seq"], "_took", "_used")
+    accepted = settle_in_ranges(eligible.select(
+        PID, "material_id", "seq", "quantity", F.col("start_stock").cast("long").alias("stock")))
+    marked = asked.join(accepted.withColumn("_acc", F.lit(True)), ["material_id", "seq"], "left").withColumn(
+        "_took", F.when(F.col("_acc"), F.col("quantity")).otherwise(F.lit(0))).checkpoint()
+    scanned = running_sum(marked, "material_id", ["seq"], "_took", "_used")
     stock_after = (F.col("start_stock") - F.col("_used")).cast("int")
     refused = first_reason(
         (F.col("material_id").isNull(), "UNKNOWN_MATERIAL"),

@@ -5,7 +5,8 @@ from datetime import date, datetime
 
 import pytest
 
-from stockade.functions.scan import running_sum_by_key
+from stockade.functions import scan
+from stockade.functions.scan import in_ranges
 from stockade.operators import allocation
 from stockade.operators.allocation import allocate, settle_allocation
 from stockade.sources import Tables
@@ -79,17 +80,38 @@ def test_full_rules_on_odd_rows(spark, odd):
     assert got == model(reqs, mats, base)
 
 
-def test_only_deciding_columns_are_sorted_by_material(spark, odd, monkeypatch):
+def test_deciding_columns_are_sorted_once(spark, odd, monkeypatch):
     """The other columns of a request wait for the one join at the end, and are all in the decided rows."""
     seen = []
 
-    def scan(rows, *args):
+    def sort(rows, *args):
         seen.append(set(rows.columns))
-        return running_sum_by_key(rows, *args)
+        return in_ranges(rows, *args)
 
-    monkeypatch.setattr(allocation, "running_sum_by_key", scan)
+    for module in (allocation, scan):
+        monkeypatch.setattr(module, "in_ranges", sort)
     t = Tables(spark, odd)
     decided, _ = allocate(t.order_requests, t.logistics_materials, t.transportation_orders, t.security_levels)
     whole = {"requested_at", "origin_location", "destination_location", "required_date", "assigned_driver", "created_by"}
-    assert seen and not any(columns & whole for columns in seen)
+    assert len(seen) == 1 and not seen[0] & whole
     assert whole <= set(decided.columns)
+
+
+def test_a_material_over_many_ranges_agrees_with_model(spark):
+    """Nearly all requests are for one material, whose phases then cross the borders of ranges."""
+    rng, stock = random.Random(5), {1: 9000, 2: 60}
+    rows = [(1 if rng.random() < 0.95 else 2, seq, rng.choice([1, 3, 40, 700, 5000])) for seq in range(2000)]
+    asked = spark.createDataFrame([(m, s, q, stock[m]) for m, s, q in rows], "material_id long, seq long, quantity int, stock long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = in_ranges(asked, "material_id", ["seq"])
+        assert ranged.where("material_id = 1").select(scan.PID).distinct().count() > 3
+        got = {(r.material_id, r.seq) for r in allocation.settle_in_ranges(ranged).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = set()
+    for m, s, q in rows:
+        if q <= stock[m]:
+            stock[m] -= q
+            want.add((m, s))
+    assert got == want

@@ -2,7 +2,7 @@
 
 import random
 
-from stockade.functions.scan import previous_value_by_key, running_sum_by_key
+from stockade.functions.scan import in_ranges, previous_value_by_key, running_min, running_sum_by_key
 
 
 def _rows():
@@ -40,3 +40,17 @@ def test_running_sum_and_previous_value(spark):
     got = previous_value_by_key(df, "k", ["seq"], "v", "p").collect()
     assert {(r.k, r.seq): r.p for r in got} == prev
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_null_key_and_running_min_over_many_ranges(spark):
+    """Rows without a key are one group, also where they fill several ranges."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(None if i % 4 else 1, i, None if i % 3 == 0 else 5000 - i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, seq long, v int").repartition(13)
+    sums, least, want_sum, want_min = {}, {}, {}, {}
+    for key, seq, value in rows:
+        sums[key] = want_sum[seq] = sums.get(key, 0) + (value or 0)
+        least[key] = want_min[seq] = min((v for v in (least.get(key), value) if v is not None), default=None)
+    assert {r.seq: r.s for r in running_sum_by_key(df, "k", ["seq"], "v", "s").collect()} == want_sum
+    assert {r.seq: r.m for r in running_min(in_ranges(df, "k", ["seq"]), "k", ["seq"], "v", "m").collect()} == want_min
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
