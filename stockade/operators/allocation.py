allocate_then_route_report: move only rows and columns it reports

Symptom: A report on 30 days of orders wrote 73 MB of shuffle data and read 97 MB for 340,000 requests.
Evidence: 31 MB of what it wrote came from one join that moved every request with all its columns, although the report reads five columns of the accepted requests within its dates.
Fix: Leave the join of requests and decisions to the reader. The report's columns and dates then apply before the join; allocate_stock, which writes several tables from the joined rows, stores them itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 715 -> 504 s, shuffle 2.00 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 153 -> 144 MB; at 6 GB of input CPU 1937 -> 1146 s, shuffle 13.54 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.89 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 277 -> 268 MB; with hot keys, at 1 GB of input CPU 674 -> 474 s, shuffle 1.88 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 153 -> 130 MB.

@@ -90,8 +90,8 @@ def allocate(requests: DataFrame, materials: DataFrame, orders: DataFrame, level
              as_of: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Per-request decisions (full rows, with order ids) and the accepted material quantities.
 
-    Only the columns that decide are joined and sorted by material.  The whole requests are moved once, when the
-    decisions are joined to them.
+    Only the columns that decide are joined and sorted by material.  The decisions are joined to the requests when the
+    rows are read, so a caller that filters them or takes few columns moves only those.
     """
     codes = material_by_code(materials)
     late = first_reason(
@@ -121,8 +121,8 @@ def allocate(requests: DataFrame, materials: DataFrame, orders: DataFrame, level
     out = requests.join(decisions, "seq").join(numbered, "seq", "left").withColumn(
         "order_number", F.when(F.col("order_id").isNotNull(), F.concat(
             F.lit("TO-"), F.date_format("requested_at", "yyyyMMdd"), F.lit("-"), F.col("order_id").cast("string"))))
-    out = out.checkpoint()  # several tables are written from it
-    return out, out.where("accepted").groupBy("material_id").agg(F.sum("quantity").alias("allocated"))
+    used = marked.where("_acc").groupBy("material_id").agg(F.sum("quantity").alias("allocated"))
+    return out, used
 
 
 def allocate_stock(tables: Tables, as_of: datetime = DEFAULT_AS_OF, requests: DataFrame | None = None,
@@ -131,6 +131,7 @@ def allocate_stock(tables: Tables, as_of: datetime = DEFAULT_AS_OF, requests: Da
     requests = tables.order_requests if requests is None else requests
     materials = tables.logistics_materials if materials is None else materials
     decided, used = allocate(requests, materials, tables.transportation_orders, tables.security_levels, as_of)
+    decided = decided.checkpoint()  # several tables are written from it
     result = decided.select("seq", "accepted", "reason", "material_id", "stock_after", "order_id", "order_number")
     levels = tables.security_levels.select(F.col("level_id").alias("material_level"),
                                            F.col("level_name").alias("security_clearance"))
